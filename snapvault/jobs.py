@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapvault.operators import audit, files, live, sizes, transfers
+from snapvault.operators import audit, chain, files, graph, live, restore, retention, sizes, transfers
 from snapvault.operators.manifests import Repository
 from snapvault.sources.legacy import document_tables
 from snapvault.session import scalar
@@ -225,3 +225,130 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Files changed between the newest readable full and the newest readable snapshot."""
     repo = _repo(spark, folder)
     return live.snapshot_diff(repo.ok_with_entries, repo.ok_snapshots)
+
+
+# --- reference graph, retention, chains and restore planning ------------------------------
+
+def find_broken_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots that reach an absent or incomplete snapshot through references."""
+    repo = _repo(spark, folder)
+    return graph.find_broken_snapshots(repo.listing, repo.states, graph.reference_closure(repo.edges))
+
+
+def snapshot_dependents(spark: SparkSession, folder: str) -> DataFrame:
+    """All direct and transitive dependents of every snapshot."""
+    return graph.snapshot_dependents(graph.reference_closure(_repo(spark, folder).edges))
+
+
+def leaf_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable snapshots nothing references."""
+    repo = _repo(spark, folder)
+    return graph.leaf_snapshots(repo.states, repo.edges, repo.all_entries)
+
+
+def holder_fanin(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every referenced snapshot is relied upon."""
+    repo = _repo(spark, folder)
+    return graph.holder_fanin(repo.entries, repo.states)
+
+
+def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries whose reference leads to no holder of the same file."""
+    repo = _repo(spark, folder)
+    return graph.dangling_references(repo.entries, repo.all_entries, repo.states, repo.listing)
+
+
+def _retention_facts(repo: Repository, now, grace_seconds: int) -> DataFrame:
+    closure = graph.reference_closure(repo.edges)
+    return retention.retention_facts(repo.listing, repo.states, closure, repo.all_entries, now, grace_seconds)
+
+
+def plan_retention(spark: SparkSession, folder: str, keep: int = 10, now=None, grace_seconds: int = 86400) -> DataFrame:
+    """Which snapshots retention deletes and why."""
+    repo = _repo(spark, folder)
+    now = now or default_now(repo.inputs)
+    return retention.plan_retention(_retention_facts(repo, now, grace_seconds), keep)
+
+
+def retention_what_if(spark: SparkSession, folder: str, now=None, grace_seconds: int = 86400) -> DataFrame:
+    """Snapshots and bytes freed for each number of kept fulls from 1 to 10."""
+    repo = _repo(spark, folder)
+    now = now or default_now(repo.inputs)
+    return retention.retention_what_if(_retention_facts(repo, now, grace_seconds))
+
+
+# Snapshot names used when a job creates a new snapshot without being given one: the
+# day after the history recorded in the tables ends.
+NEXT_FULL = "20260701_000000F"
+NEXT_DIFF = "20260701_000000D"
+NEXT_INCR = "20260701_000000I"
+
+
+def baseline_entries(spark: SparkSession, folder: str, name: str = NEXT_INCR) -> DataFrame:
+    """Holder entries a new diff or incremental snapshot may reuse."""
+    repo = _repo(spark, folder)
+    return chain.baseline_entries(repo.entries, repo.readable, name)
+
+
+def _dedup(repo: Repository, name: str) -> DataFrame:
+    current = current_files(repo.inputs)
+    missing = chain.clusters_without_full(repo.readable, current, name)
+    current = current.join(missing, "cluster", "left_anti")
+    return chain.dedup_against_chain(current, chain.baseline_entries(repo.entries, repo.readable, name))
+
+
+def dedup_against_chain(spark: SparkSession, folder: str, name: str = NEXT_INCR) -> DataFrame:
+    """Current files matched against the chain: reference, size and stored size."""
+    return _dedup(_repo(spark, folder), name)
+
+
+def incremental_preview_files(spark: SparkSession, folder: str, name: str = NEXT_INCR) -> DataFrame:
+    """What the next incremental snapshot would store and reuse, per table."""
+    return chain.incremental_preview(_dedup(_repo(spark, folder), name))
+
+
+def restore_point(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Entries of the snapshot each cluster would restore."""
+    repo = _repo(spark, folder)
+    return restore.restore_point(repo.entries, repo.readable, name)
+
+
+def select_for_restore(spark: SparkSession, folder: str, object_filter: dict | None = None) -> DataFrame:
+    """Restore-point entries selected by an object filter."""
+    repo = _repo(spark, folder)
+    return restore.select_for_restore(restore.restore_point(repo.entries, repo.readable), object_filter)
+
+
+def _plan(repo: Repository, name=None, fallback=True, strict=False) -> DataFrame:
+    point = restore.restore_point(repo.entries, repo.readable, name)
+    return restore.plan_restore(point, repo.inputs.snapshot_tables, repo.inputs.storage_volumes, fallback, strict)
+
+
+def plan_restore(spark: SparkSession, folder: str, name: str | None = None, fallback: bool = True,
+                 strict: bool = False) -> DataFrame:
+    """Source archive and target path of every restore-point entry."""
+    return _plan(_repo(spark, folder), name, fallback, strict).select(*restore.PLAN_COLUMNS)
+
+
+def restore_read_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Holders each readable snapshot's restore reads, and whether it can be restored."""
+    repo = _repo(spark, folder)
+    return restore.restore_read_plan(repo.entries, repo.readable, repo.states)
+
+
+def restore_size_estimate(spark: SparkSession, folder: str, fallback: bool = True, strict: bool = False) -> DataFrame:
+    """Files and bytes a restore of the newest readable snapshot writes per volume."""
+    return restore.restore_size_estimate(_plan(_repo(spark, folder), None, fallback, strict))
+
+
+# Defaults of the point-in-time job: a table and a moment inside the recorded history.
+PIT_DB = "analytics"
+PIT_TABLE = "events_local"
+PIT_AT = "2026-04-15 00:00:00"
+
+
+def point_in_time_restore(spark: SparkSession, folder: str, at: str = PIT_AT, db: str = PIT_DB,
+                          table: str = PIT_TABLE) -> DataFrame:
+    """Files of one table in the newest readable snapshot at or before a moment."""
+    repo = _repo(spark, folder)
+    return restore.point_in_time_restore(repo.entries, repo.readable, at, db, table)
