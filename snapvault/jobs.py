@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from snapvault.operators import audit, chain, files, graph, live, restore, retention, sizes, transfers
 from snapvault.operators.manifests import Repository
 from snapvault.sources.legacy import document_tables
-from snapvault.session import scalar
+from snapvault.plans import backup
+from snapvault.session import scalar, work_dir
+from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
 
 
@@ -352,3 +354,86 @@ def point_in_time_restore(spark: SparkSession, folder: str, at: str = PIT_AT, db
     """Files of one table in the newest readable snapshot at or before a moment."""
     repo = _repo(spark, folder)
     return restore.point_in_time_restore(repo.entries, repo.readable, at, db, table)
+
+
+# --- file-mode backups ---------------------------------------------------------------------
+
+BACKUP_COLUMNS = ["cluster", "db", "table", "name", "partition", "storage", "size", "sha1", "reference"]
+
+# Defaults of the partition-snapshot job: one table and a LIKE pattern over its partitions.
+PART_NAME = "20260701_000000P"
+PART_DB = "analytics"
+PART_TABLE = "events_local"
+PART_PATTERN = "2026%"
+
+
+def backup_files(spark: SparkSession, folder: str, repo: str, name: str, db: str | None = None,
+                 table: str | None = None, pattern: str | None = None, keep_matching: bool = False) -> backup.BackupResult:
+    """Back up every cluster's frozen files into ``repo`` as snapshot ``name``."""
+    r = _repo(spark, folder)
+    if name[-1] == "P" and (db is None or table is None or pattern is None):
+        raise ValueError("a partition snapshot needs exactly one database, table and pattern")
+    runs = backup.same_name_runs(r.inputs.volume_files, name, db, table, pattern)
+    return backup.run_backup(
+        spark, repo, runs, r.inputs.volume_files, r.inputs.storage_volumes, r.inputs.parts_catalog,
+        r.inputs.snapshot_tables, r.entries, r.readable, keep_matching,
+    )
+
+
+def backup_full_files(spark: SparkSession, folder: str, repo: str | None = None, name: str = NEXT_FULL) -> DataFrame:
+    """Full file-mode snapshot of every cluster, committed into a fresh repository."""
+    repo = repo or work_dir(spark, "repository")
+    return backup_files(spark, folder, repo, name).entries.select(*BACKUP_COLUMNS)
+
+
+def backup_incremental_files(spark: SparkSession, folder: str, repo: str | None = None, name: str = NEXT_INCR) -> DataFrame:
+    """Incremental file-mode snapshot storing only what the chain does not hold."""
+    repo = repo or work_dir(spark, "repository")
+    return backup_files(spark, folder, repo, name).entries.select(*BACKUP_COLUMNS)
+
+
+def backup_differential_files(spark: SparkSession, folder: str, repo: str | None = None, name: str = NEXT_DIFF) -> DataFrame:
+    """Differential file-mode snapshot reusing only the newest readable full."""
+    repo = repo or work_dir(spark, "repository")
+    return backup_files(spark, folder, repo, name).entries.select(*BACKUP_COLUMNS)
+
+
+def backup_partition_files(spark: SparkSession, folder: str, repo: str | None = None, name: str = PART_NAME,
+                           db: str = PART_DB, table: str = PART_TABLE, pattern: str = PART_PATTERN) -> DataFrame:
+    """Part snapshot of the partitions of one table that match a LIKE pattern."""
+    if db == live.SYSTEM_DB:
+        raise ValueError("the system database is never backed up")
+    repo = repo or work_dir(spark, "repository")
+    return backup_files(spark, folder, repo, name, db, table, pattern).entries.select(*BACKUP_COLUMNS)
+
+
+def resume_interrupted_backup(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """Finish each cluster's stopped backup run under its original name."""
+    r = _repo(spark, folder)
+    repo = repo or work_dir(spark, "repository")
+    runs = backup.stopped_runs(r.listing, r.inputs.snapshot_tables)
+    result = backup.run_backup(
+        spark, repo, runs, r.inputs.volume_files, r.inputs.storage_volumes, r.inputs.parts_catalog,
+        r.inputs.snapshot_tables, r.entries, r.readable, keep_matching=True,
+    )
+    return result.entries.select(*BACKUP_COLUMNS)
+
+
+def archive_files(spark: SparkSession, folder: str, repo: str | None = None, name: str = NEXT_FULL) -> DataFrame:
+    """Compress every scanned non-system file into a repository; raw size, stored size and SHA-1."""
+    inputs = Inputs(spark, folder)
+    repo = repo or work_dir(spark, "repository")
+    runs = backup.same_name_runs(inputs.volume_files, name)
+    candidates = backup.files_to_back_up(inputs.volume_files, inputs.storage_volumes, inputs.parts_catalog, runs)
+    target = repo_io.archive_path(repo, F.col("cluster"), F.col("snapshot"), repo_io.escape_dir(F.col("db")),
+                                  repo_io.escape_dir(F.col("table")), F.col("name"))
+    with backup.small_arrow_batches(spark):
+        done = files.write_archives(
+            candidates.withColumn("target", target).withColumn("store", F.lit(True))
+        ).checkpoint(eager=True)
+    failed = F.col("outcome") == "failed"
+    return done.select(
+        "cluster", "db", "table", "name",
+        F.when(~failed, F.col("content_size")).alias("size"), F.col("bsize"),
+        F.when(~failed, F.col("content_sha1")).alias("sha1"), "outcome",
+    )

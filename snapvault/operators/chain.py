@@ -97,3 +97,29 @@ c AS (SELECT cluster, fs AS snapshot FROM f{later})
 SELECT cluster, snapshot, db, "table", name, storage, size, bsize, sha1
 FROM e WHERE reference IS NULL AND (cluster, snapshot) IN (SELECT cluster, snapshot FROM c)
 """
+
+
+def chain_for_runs(readable: DataFrame, runs: DataFrame) -> DataFrame:
+    """Chain members of each cluster's new run; ``runs`` has (cluster, run, kind) with kind D or I.
+
+    The same rules as :func:`chain_snapshots`, but every cluster may have its own run name,
+    and the run's own folder never counts.
+    """
+    r = runs.where(F.col("kind").isin("D", "I")).select("cluster", "run", "kind")
+    below = readable.select("cluster", "snapshot").join(r, "cluster").where(F.col("snapshot") < F.col("run"))
+    fulls = below.where(letter("snapshot") == "F").groupBy("cluster", "run", "kind").agg(
+        F.max("snapshot").alias("full")
+    )
+    later = below.where(letter("snapshot").isin("D", "I") & (F.col("kind") == "I")).join(
+        fulls.select("cluster", "full"), "cluster"
+    ).where(F.col("snapshot") > F.col("full")).select("cluster", "snapshot")
+    return fulls.select("cluster", F.col("full").alias("snapshot")).unionByName(later)
+
+
+def runs_without_full(readable: DataFrame, runs: DataFrame) -> DataFrame:
+    """Diff or incremental runs whose cluster has no readable full named before the run."""
+    r = runs.where(F.col("kind").isin("D", "I")).select("cluster", "run")
+    fulls = readable.select("cluster", "snapshot").where(letter("snapshot") == "F").join(r, "cluster").where(
+        F.col("snapshot") < F.col("run")
+    ).select("cluster").distinct()
+    return r.join(fulls, "cluster", "left_anti")

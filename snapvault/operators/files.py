@@ -94,9 +94,6 @@ FROM volume_files
 """
 
 
-ARCHIVE_SCHEMA = "target string, size long, bsize long, sha1 string, outcome string"
-
-
 def _filesystem(uri: str):
     """The filesystem and path of a URI (local paths, ``file:``, HDFS or object stores)."""
     if uri.startswith("file:"):
@@ -124,38 +121,56 @@ def _read_bytes(uri: str) -> bytes:
         return src.read()
 
 
-def _archive_batches(batches):
+def _existing_digest(uri: str):
+    """SHA-1 of the bytes inside an existing archive and the archive's size, or (None, None)."""
+    try:
+        packed = _read_bytes(uri)
+        return hashlib.sha1(gzip.decompress(packed)).hexdigest(), len(packed)
+    except (FileNotFoundError, OSError, EOFError):
+        return None, None
+
+
+def _archive_batches(batches, keep_matching: bool):
     for batch in batches:
-        targets = batch.column("target").to_pylist()
         contents = batch.column("content").to_pylist()
-        out = {"target": [], "size": [], "bsize": [], "sha1": [], "outcome": []}
-        for target, content in zip(targets, contents):
-            out["target"].append(target)
+        targets = batch.column("target").to_pylist()
+        store = batch.column("store").to_pylist()
+        digests = batch.column("content_sha1").to_pylist()
+        bsizes, outcomes = [], []
+        for content, target, wanted, digest in zip(contents, targets, store, digests):
+            if not wanted:
+                bsizes.append(None)
+                outcomes.append("reused")
+                continue
             if content is None:
-                out["size"].append(None)
-                out["bsize"].append(None)
-                out["sha1"].append(None)
-                out["outcome"].append("failed")
+                bsizes.append(None)
+                outcomes.append("failed")
                 continue
-            packed = gzip.compress(content, mtime=0)
-            bsize = _atomic_write(target, packed)
-            out["size"].append(len(content))
-            out["bsize"].append(bsize)
-            out["sha1"].append(hashlib.sha1(content).hexdigest())
-            out["outcome"].append("ok")
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("target", pa.string()), ("size", pa.int64()), ("bsize", pa.int64()),
-            ("sha1", pa.string()), ("outcome", pa.string()),
-        ]))
-
-
-def write_archives(files: DataFrame) -> DataFrame:
-    """Gzip ``content`` of each row to ``target``; return size, stored size and SHA-1 per target.
-
-    Each archive is written under a temporary name and renamed when complete, so a
-    rerun (or a retried task) replaces it whole and never leaves a partial file.
+            kept, bsize = _existing_digest(target) if keep_matching else (None, None)
+            if kept != digest:
+                bsize = _atomic_write(target, gzip.compress(content, mtime=0))
+            bsizes.append(bsize)
+            outcomes.append("ok")
+        table = pa.Table.from_batches([batch]).drop_columns(["content"])
+        table = table.append_column("bsize", pa.array(bsizes, pa.int64()))
+        table = table.append_column("outcome", pa.array(outcomes, pa.string()))
+        yield from table.to_batches()
+
+
+def write_archives(files: DataFrame, keep_matching: bool = False) -> DataFrame:
+    """Gzip ``content`` to ``target`` for rows with ``store`` set; other columns pass through.
+
+    Needs ``content``, ``target``, ``store`` and ``content_sha1`` (hex SHA-1 of the content).
+    Adds ``bsize`` (archive length, measured after the archive is complete) and ``outcome``:
+    'ok', 'failed' when the content is null, or 'reused' when nothing was to be stored.
+    Each archive is written under a temporary name and moved into place when complete, so
+    a rerun or a retried task replaces it whole and never exposes a partial file.  With
+    ``keep_matching`` an archive already present whose bytes match is kept as it is.
     """
-    return files.select("target", "content").mapInArrow(_archive_batches, ARCHIVE_SCHEMA)
+    fields = [f for f in files.schema.fields if f.name != "content"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    schema = f"{ddl}, `bsize` bigint, `outcome` string"
+    return files.mapInArrow(lambda it: _archive_batches(it, keep_matching), schema)
 
 
 EXTRACT_SCHEMA = "source string, target string, observed_size long, observed_sha1 string, outcome string"
