@@ -109,7 +109,7 @@ def _atomic_write(uri: str, data: bytes) -> int:
     folder, base = path.rsplit("/", 1)
     fs.create_dir(folder, recursive=True)
     tmp = f"{folder}/.{base}.{uuid.uuid4().hex}.tmp"
-    with fs.open_output_stream(tmp) as out:
+    with fs.open_output_stream(tmp, compression=None) as out:
         out.write(data)
     fs.move(tmp, path)
     return fs.get_file_info(path).size
@@ -117,7 +117,7 @@ def _atomic_write(uri: str, data: bytes) -> int:
 
 def _read_bytes(uri: str) -> bytes:
     fs, path = _filesystem(uri)
-    with fs.open_input_stream(path) as src:
+    with fs.open_input_stream(path, compression=None) as src:
         return src.read()
 
 
@@ -173,39 +173,33 @@ def write_archives(files: DataFrame, keep_matching: bool = False) -> DataFrame:
     return files.mapInArrow(lambda it: _archive_batches(it, keep_matching), schema)
 
 
-EXTRACT_SCHEMA = "source string, target string, observed_size long, observed_sha1 string, outcome string"
+def extract_one(archive: str, target: str, expected_sha1: str | None):
+    """Gunzip ``archive`` to ``target``; return the extracted size and SHA-1, or (None, None).
 
+    A target already holding bytes with the expected SHA-1 is kept as it is, so a resumed
+    extraction redoes only files that are absent or were left partial.
+    """
+    if expected_sha1 is not None:
+        try:
+            present = _read_bytes(target)
+            if hashlib.sha1(present).hexdigest() == expected_sha1:
+                return len(present), expected_sha1
+        except (FileNotFoundError, OSError):
+            pass
+    try:
+        raw = gzip.decompress(_read_bytes(archive))
+    except (FileNotFoundError, OSError, EOFError):
+        return None, None
+    _atomic_write(target, raw)
+    return len(raw), hashlib.sha1(raw).hexdigest()
 
-def _extract_batches(batches):
-    for batch in batches:
-        sources = batch.column("source").to_pylist()
-        targets = batch.column("target").to_pylist()
-        out = {"source": [], "target": [], "observed_size": [], "observed_sha1": [], "outcome": []}
-        for source, target in zip(sources, targets):
-            out["source"].append(source)
-            out["target"].append(target)
-            try:
-                raw = gzip.decompress(_read_bytes(source))
-            except FileNotFoundError:
-                out["observed_size"].append(None)
-                out["observed_sha1"].append(None)
-                out["outcome"].append("missing")
-                continue
-            except (OSError, EOFError):
-                out["observed_size"].append(None)
-                out["observed_sha1"].append(None)
-                out["outcome"].append("unreadable")
-                continue
-            _atomic_write(target, raw)
-            out["observed_size"].append(len(raw))
-            out["observed_sha1"].append(hashlib.sha1(raw).hexdigest())
-            out["outcome"].append("extracted")
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("source", pa.string()), ("target", pa.string()), ("observed_size", pa.int64()),
-            ("observed_sha1", pa.string()), ("outcome", pa.string()),
-        ]))
-
-
-def extract_archives(plan: DataFrame) -> DataFrame:
-    """Gunzip each ``source`` archive to ``target``; observed size and SHA-1 per file."""
-    return plan.select("source", "target").mapInArrow(_extract_batches, EXTRACT_SCHEMA)
+
+def copy_file(source: str, target: str) -> int:
+    """Copy bytes from ``source`` to ``target`` through a temporary name."""
+    return _atomic_write(target, _read_bytes(source))
+
+
+def write_partial(target: str, archive: str, fraction: float = 0.5) -> None:
+    """Write the first part of an archive's content to ``target``, as an interrupted copy leaves it."""
+    raw = gzip.decompress(_read_bytes(archive))
+    _atomic_write(target, raw[: int(len(raw) * fraction)])

@@ -132,3 +132,17 @@ def committed_entries(spark: SparkSession, repo: str) -> DataFrame:
     """Entry rows of committed snapshots only."""
     commits = committed(spark, repo).select("cluster", "snapshot")
     return read_manifest_part(spark, repo, "entries").join(commits, ["cluster", "snapshot"], "left_semi")
+
+
+def chain_frames(spark: SparkSession, repo: str) -> tuple[DataFrame, DataFrame]:
+    """(entries, readable) of this repository, in the shape the backup chain expects.
+
+    Entries are the committed entry rows with exact repeats removed; readable snapshots
+    are those committed with state ok.
+    """
+    entries = committed_entries(spark, repo).select(
+        "cluster", "snapshot", "db", "table", "name", "partition", "storage", "size", "bsize",
+        F.lower("sha1").alias("sha1"), "reference",
+    ).distinct()
+    readable = committed(spark, repo).where(F.col("state") == "ok").select("cluster", "snapshot")
+    return entries, readable
