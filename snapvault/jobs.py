@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapvault.operators import audit, chain, files, graph, live, restore, retention, sizes, transfers
+from snapvault.operators import audit, chain, files, graph, live, restore, retention, sizes, tables, transfers
 from snapvault.operators.manifests import Repository
 from snapvault.sources.legacy import document_tables
-from snapvault.plans import backup
+from snapvault.plans import backup, table_snapshots
 from snapvault.session import scalar, work_dir
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
@@ -437,3 +437,31 @@ def archive_files(spark: SparkSession, folder: str, repo: str | None = None, nam
         F.when(~failed, F.col("content_size")).alias("size"), F.col("bsize"),
         F.when(~failed, F.col("content_sha1")).alias("sha1"), "outcome",
     )
+
+
+# --- table mode ----------------------------------------------------------------------------
+
+TABLE_FULL_NAME = "20260701_000000F"
+SELECT_PATTERN = "2026-03-%"
+
+
+def fingerprint_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, size and digest of every date partition of the visits table."""
+    return tables.fingerprint_partitions(Inputs(spark, folder).visits, "date")
+
+
+def table_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """One digest, row count and size of the whole visits table."""
+    return tables.table_digest(Inputs(spark, folder).visits)
+
+
+def snapshot_table_full(spark: SparkSession, folder: str, repo: str | None = None,
+                        name: str = TABLE_FULL_NAME) -> DataFrame:
+    """Full table-mode snapshot of visits, partitioned by date, committed into a repository."""
+    repo = repo or work_dir(spark, "table-repository")
+    return table_snapshots.snapshot_table(spark, Inputs(spark, folder).visits, repo, name, "date")
+
+
+def select_partitions(spark: SparkSession, folder: str, pattern: str = SELECT_PATTERN) -> DataFrame:
+    """Visits rows whose date matches a LIKE pattern."""
+    return tables.select_partitions(Inputs(spark, folder).visits, pattern, "date")
