@@ -18,6 +18,8 @@ from snapvault.plans import backup, table_snapshots
 from snapvault.session import scalar, work_dir
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
+from snapvault.streaming import table_snapshots as stream_snapshots
+from snapvault.streaming import transfer_status, volume_checksums
 
 
 def _repo(spark: SparkSession, folder: str) -> Repository:
@@ -465,3 +467,24 @@ def snapshot_table_full(spark: SparkSession, folder: str, repo: str | None = Non
 def select_partitions(spark: SparkSession, folder: str, pattern: str = SELECT_PATTERN) -> DataFrame:
     """Visits rows whose date matches a LIKE pattern."""
     return tables.select_partitions(Inputs(spark, folder).visits, pattern, "date")
+
+
+# --- streams -------------------------------------------------------------------------------
+
+def stream_volume_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksum files as they arrive, each exactly once; the result after all have arrived."""
+    base = work_dir(spark, "volume-checksums")
+    return volume_checksums.run_to_end(spark, folder, f"{base}/result", f"{base}/checkpoint")
+
+
+def stream_transfer_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-run transfer status maintained while outcomes arrive; the status after all arrived."""
+    base = work_dir(spark, "transfer-status")
+    return transfer_status.run_to_end(spark, folder, f"{base}/store", f"{base}/status", f"{base}/checkpoint")
+
+
+def stream_table_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One committed table-mode snapshot of visits per micro-batch; the newest manifest."""
+    base = work_dir(spark, "table-stream")
+    schema = Inputs(spark, folder).visits.schema
+    return stream_snapshots.run_to_end(spark, folder, schema, f"{base}/repository", f"{base}/checkpoint")
