@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from snapvault.operators import audit, chain, files, graph, live, restore, retention, sizes, tables, transfers
 from snapvault.operators.manifests import Repository
-from snapvault.sources.legacy import document_tables
+from snapvault.functions.names import type_of_name
 from snapvault.plans import backup, table_snapshots
+from snapvault.plans import retention as retention_runs
+from snapvault.sources import legacy
 from snapvault.session import scalar, work_dir
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
@@ -39,7 +41,7 @@ def snapshot_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def repository_info(spark: SparkSession, folder: str) -> DataFrame:
     """The info report: every readable snapshot with type, times, sizes, references and partitions."""
     repo = _repo(spark, folder)
-    legacy_tables = document_tables(repo.documents).select("cluster", "snapshot", "t.partitions")
+    legacy_tables = legacy.document_tables(repo.documents).select("cluster", "snapshot", "t.partitions")
     return sizes.repository_info(repo.states, repo.all_entries, repo.inputs.snapshot_tables, legacy_tables)
 
 
@@ -92,12 +94,6 @@ def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     return _repo(spark, folder).states
 
 
-def import_v1_manifests_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy manifests flattened to entry rows (without writing them)."""
-    from snapvault.sources.legacy import import_v1_manifests
-    return import_v1_manifests(Inputs(spark, folder).v1_manifests)
-
-
 # --- audits, transfers and the live side -------------------------------------------------
 
 # Reference time used when a job is run without an explicit "now": the latest
@@ -488,3 +484,44 @@ def stream_table_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "table-stream")
     schema = Inputs(spark, folder).visits.schema
     return stream_snapshots.run_to_end(spark, folder, schema, f"{base}/repository", f"{base}/checkpoint")
+
+
+# --- legacy manifests and retention runs ------------------------------------------------------
+
+def import_v1_manifests(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """Import legacy manifests into the current layout; unreadable snapshots are recorded, not dropped."""
+    inputs = Inputs(spark, folder)
+    repo = repo or work_dir(spark, "repository")
+    imported = legacy.import_v1_manifests(inputs.v1_manifests).checkpoint(eager=True)
+    ok = imported.where(F.col("state") == "ok")
+    repo_io.write_manifest_part(ok.withColumn("partition", F.lit(None).cast("string")), repo, "entries")
+    listed = inputs.repo_snapshots.dropDuplicates(["cluster", "snapshot"]).select("cluster", "snapshot", "started_at", "stopped_at")
+    markers = imported.groupBy("cluster", "snapshot").agg(F.max(F.col("state") == "ok").alias("decoded")).join(
+        listed, ["cluster", "snapshot"], "left"
+    ).select(
+        "cluster", "snapshot", F.lit(None).cast("string").alias("type"),
+        F.when(F.col("decoded"), "ok").otherwise("unreadable").alias("state"),
+        F.lit(None).cast("long").alias("files"), F.lit(None).cast("long").alias("failed"),
+        F.lit(0).alias("mask"), "started_at", "stopped_at",
+    )
+    repo_io.write_manifest_part(markers, repo, "commits")
+    return imported
+
+
+def export_v1_manifests(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
+    """Write every committed Parquet manifest also as a legacy JSON document (gzip and copy)."""
+    r = _repo(spark, folder)
+    repo = repo or work_dir(spark, "repository")
+    snaps = r.inputs.repo_snapshots.dropDuplicates(["cluster", "snapshot"]).where(
+        F.col("committed") & (F.col("manifest") == "parquet")
+    ).select("cluster", "snapshot", type_of_name("snapshot").alias("type"), "started_at", "stopped_at", "filter")
+    documents = legacy.export_documents(snaps, r.inputs.snapshot_tables, r.entries).checkpoint(eager=True)
+    files.write_documents(documents, repo, ["backup.json.gz", "backup.json.copy.gz"]).collect()
+    return documents
+
+
+def retention_cleanup(spark: SparkSession, folder: str, keep: int = 10, now=None, grace_seconds: int = 86400,
+                      dry_run: bool = True, repo: str | None = None) -> DataFrame:
+    """Plan retention and, unless it is a dry run, purge the planned snapshots from ``repo``."""
+    plan = plan_retention(spark, folder, keep, now, grace_seconds)
+    return retention_runs.retention_cleanup(spark, repo, plan, dry_run)

@@ -203,3 +203,30 @@ def write_partial(target: str, archive: str, fraction: float = 0.5) -> None:
     """Write the first part of an archive's content to ``target``, as an interrupted copy leaves it."""
     raw = gzip.decompress(_read_bytes(archive))
     _atomic_write(target, raw[: int(len(raw) * fraction)])
+
+
+def _document_batches(batches, repo: str, names: list[str]):
+    for batch in batches:
+        clusters = batch.column("cluster").to_pylist()
+        snapshots = batch.column("snapshot").to_pylist()
+        documents = batch.column("document").to_pylist()
+        written = []
+        for cluster, snapshot, document in zip(clusters, snapshots, documents):
+            if document is None:
+                written.append(0)
+                continue
+            packed = gzip.compress(document.encode("utf-8"), mtime=0)
+            for name in names:
+                _atomic_write(f"{repo.rstrip('/')}/{cluster}/{snapshot}/{name}", packed)
+            written.append(len(names))
+        yield pa.RecordBatch.from_pydict(
+            {"cluster": clusters, "snapshot": snapshots, "files": written},
+            schema=pa.schema([("cluster", pa.string()), ("snapshot", pa.string()), ("files", pa.int64())]),
+        )
+
+
+def write_documents(documents: DataFrame, repo: str, names: list[str]) -> DataFrame:
+    """Gzip each (cluster, snapshot, document) into repo/cluster/snapshot/<name> for every name."""
+    return documents.select("cluster", "snapshot", "document").mapInArrow(
+        lambda it: _document_batches(it, repo, names), "cluster string, snapshot string, files bigint"
+    )

@@ -152,3 +152,68 @@ def import_v1_manifests(v1_manifests: DataFrame) -> DataFrame:
         F.lit("unreadable").alias("state"),
     )
     return entries.unionByName(unreadable)
+
+
+def _counters(stored):
+    return [
+        F.sum("size").cast("long").alias("size"),
+        F.sum("bsize").cast("long").alias("bsize"),
+        F.coalesce(F.sum(F.when(stored, F.col("size"))), F.lit(0)).cast("long").alias("repo_size"),
+        F.coalesce(F.sum(F.when(stored, F.col("bsize"))), F.lit(0)).cast("long").alias("repo_bsize"),
+    ]
+
+
+def export_documents(snapshots: DataFrame, snapshot_tables: DataFrame, entries: DataFrame) -> DataFrame:
+    """Legacy JSON documents of current-format manifests: one row per (cluster, snapshot).
+
+    ``snapshots`` has cluster, snapshot, type, started_at, stopped_at and filter; ``entries``
+    are normalized entry rows.  Every level carries the four size counters.  A snapshot
+    listing one file name twice with different values gets a null document, since the
+    legacy layout cannot hold both.
+    """
+    key = ["cluster", "snapshot"]
+    rows = entries.join(snapshots.select(*key), key, "left_semi")
+    conflicts = rows.groupBy(*key, "db", "table", "name").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > 1
+    ).select(*key).distinct()
+    clean = rows.join(conflicts, key, "left_anti")
+    stored = F.col("reference").isNull()
+    file_struct = F.struct(
+        "size", "bsize", "sha1", "reference",
+        F.when(F.col("storage") != "default", F.col("storage")).alias("storage"),
+    )
+    per_table = clean.groupBy(*key, "db", "table").agg(
+        *_counters(stored),
+        F.map_from_entries(F.collect_list(F.struct("name", file_struct))).alias("files"),
+        F.array_sort(F.collect_set(F.substring_index("name", "/", 1))).alias("dirs"),
+    )
+    described = snapshot_tables.dropDuplicates(["cluster", "snapshot", "db", "table"]).join(
+        snapshots.select(*key), key, "left_semi"
+    ).join(conflicts, key, "left_anti").select(*key, "db", "table", "db_dir", "table_dir", "status", "partitions")
+    tables = per_table.join(described, [*key, "db", "table"], "full_outer").select(
+        *key, "db", "table",
+        F.struct(
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("size", "bsize", "repo_size", "repo_bsize")],
+            "db_dir", "table_dir", F.col("status").alias("backup_status"),
+            F.coalesce("partitions", F.array().cast("array<string>")).alias("partitions"),
+            F.coalesce("dirs", F.array().cast("array<string>")).alias("dirs"),
+            F.coalesce("files", F.create_map().cast("map<string,struct<size:bigint,bsize:bigint,sha1:string,reference:string,storage:string>>")).alias("files"),
+        ).alias("t"),
+    )
+    sums = [F.sum(f"t.{c}").cast("long").alias(c) for c in ("size", "bsize", "repo_size", "repo_bsize")]
+    per_db = tables.groupBy(*key, "db").agg(*sums, F.map_from_entries(F.collect_list(F.struct("table", "t"))).alias("tables"))
+    per_db = per_db.select(*key, "db", F.struct("size", "bsize", "repo_size", "repo_bsize", "tables").alias("d"))
+    top = per_db.groupBy(*key).agg(
+        *[F.sum(f"d.{c}").cast("long").alias(c) for c in ("size", "bsize", "repo_size", "repo_bsize")],
+        F.map_from_entries(F.collect_list(F.struct("db", "d"))).alias("dbs"),
+    )
+    when = "yyyy-MM-dd HH:mm:ss"
+    doc = F.to_json(F.struct(
+        F.col("snapshot").alias("name"), "type", F.lit(1).alias("version"),
+        F.coalesce(F.date_format("started_at", when), F.lit("")).alias("start_date"),
+        F.coalesce(F.date_format("stopped_at", when), F.lit("")).alias("stop_date"),
+        "filter", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("size", "bsize", "repo_size", "repo_bsize")],
+        F.coalesce("dbs", F.create_map()).alias("dbs"),
+    ))
+    out = snapshots.join(top, key, "left").join(conflicts.withColumn("conflict", F.lit(True)), key, "left")
+    return out.select(*key, F.when(F.col("conflict").isNull(), doc).alias("document"))

@@ -146,3 +146,25 @@ def chain_frames(spark: SparkSession, repo: str) -> tuple[DataFrame, DataFrame]:
     ).distinct()
     readable = committed(spark, repo).where(F.col("state") == "ok").select("cluster", "snapshot")
     return entries, readable
+
+
+def publish_catalog(repo: str, listing: DataFrame, snapshot_tables: DataFrame, entries: DataFrame) -> None:
+    """Write recorded snapshot metadata into this repository layout.
+
+    Entry and table rows become the manifests of their snapshots; every listed snapshot
+    with a committed Parquet manifest gets a commit marker.  Used to bring an existing
+    catalog under the library's management (retention, purge, restore planning).
+    """
+    write_manifest_part(entries.join(listing.select("cluster", "snapshot"), ["cluster", "snapshot"], "left_semi"),
+                        repo, "entries")
+    write_manifest_part(
+        snapshot_tables.dropDuplicates(["cluster", "snapshot", "db", "table"]).join(
+            listing.select("cluster", "snapshot"), ["cluster", "snapshot"], "left_semi"
+        ), repo, "tables",
+    )
+    commits = listing.where(F.col("committed") & (F.col("manifest") == "parquet")).select(
+        "cluster", "snapshot", "type", F.lit("ok").alias("state"),
+        F.lit(None).cast("long").alias("files"), F.lit(None).cast("long").alias("failed"),
+        F.lit(0).alias("mask"), "started_at", "stopped_at",
+    )
+    write_manifest_part(commits, repo, "commits")
