@@ -105,14 +105,18 @@ def default_now(inputs: Inputs):
     return scalar(inputs.repo_snapshots.select(F.max(F.coalesce("stopped_at", "started_at"))))
 
 
-def validate_snapshot_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Problem codes per repository folder."""
-    return audit.validate_snapshot_listing(Inputs(spark, folder).repo_snapshots)
-
-
-def duplicate_entry_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Entry keys listed more than once, as repeats or conflicts."""
-    return audit.duplicate_entry_keys(Inputs(spark, folder).snapshot_entries)
+def validate_snapshot_listing(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Problem codes per repository folder; folders with problems go to a quarantine table."""
+    checked = audit.validate_snapshot_listing(Inputs(spark, folder).repo_snapshots)
+    audit.quarantine(checked.where(~F.col("ok")), quarantine_path or work_dir(spark, "quarantine-folders"))
+    return checked
+
+
+def duplicate_entry_keys(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Entry keys listed more than once, as repeats or conflicts; conflicting keys are quarantined."""
+    keys = audit.duplicate_entry_keys(Inputs(spark, folder).snapshot_entries)
+    audit.quarantine(keys.where(F.col("kind") == "conflict"), quarantine_path or work_dir(spark, "quarantine-keys"))
+    return keys
 
 
 def definition_checksum_audit(spark: SparkSession, folder: str) -> DataFrame:

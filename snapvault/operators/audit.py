@@ -160,3 +160,9 @@ SELECT s.cluster, s.snapshot, s.started_at,
        coalesce(entries, 0)::BIGINT AS entries, coalesce(bytes, 0)::BIGINT AS bytes
 FROM s LEFT JOIN h USING (cluster, snapshot)
 """
+
+
+def quarantine(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a quarantine table at ``path`` (replacing it) and return them as read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)

@@ -68,3 +68,16 @@ def scalar(df: DataFrame):
     """Collect the single value of a one-row, one-column aggregate."""
     row = df.first()
     return None if row is None else row[0]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer partitions.
+
+    A table stored as one large row group is read by a single task; per-row work on it
+    (hashing, gzip) would then run on one core.  Inputs that already have enough
+    partitions, as any large table has, are returned unchanged, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df

@@ -1,7 +1,9 @@
 """The service's raw tables, read from one folder of Parquet files.
 
 ``Inputs`` reads each table once per job and hands the same DataFrame to every
-operator that needs it, so Spark can reuse scans and exchanges within a plan.
+operator that needs it, so Spark can reuse scans and exchanges within a plan.  The
+tables that grow with the fleet (entries, files, outcomes, user rows) are spread over
+the cores when they arrive in fewer partitions than that.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapvault.session import read_table
+from snapvault.session import read_table, spread
 
 TABLES = [
     "storage_volumes", "repo_snapshots", "snapshot_tables", "snapshot_entries",
@@ -43,7 +45,7 @@ class Inputs:
 
     @cached_property
     def snapshot_entries(self) -> DataFrame:
-        return self.table("snapshot_entries")
+        return spread(self.table("snapshot_entries"))
 
     @cached_property
     def v1_manifests(self) -> DataFrame:
@@ -55,12 +57,12 @@ class Inputs:
 
     @cached_property
     def volume_files(self) -> DataFrame:
-        return self.table("volume_files")
+        return spread(self.table("volume_files"))
 
     @cached_property
     def transfer_log(self) -> DataFrame:
-        return self.table("transfer_log")
+        return spread(self.table("transfer_log"))
 
     @cached_property
     def visits(self) -> DataFrame:
-        return self.table("visits")
+        return spread(self.table("visits"))
