@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapvault.functions.names import letter
+from snapvault.operators.files import SCANNED_FILES_SQL
 
 HOLDER_COLUMNS = ["cluster", "snapshot", "db", "table", "name", "storage", "size", "bsize", "sha1"]
 
@@ -123,3 +124,32 @@ def runs_without_full(readable: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("snapshot") < F.col("run")
     ).select("cluster").distinct()
     return r.join(fulls, "cluster", "left_anti")
+
+
+def dedup_against_chain_sql(name: str) -> str:
+    """Reference query for dedup_against_chain over the scanned files (DuckDB dialect)."""
+    base = baseline_entries_sql(name).strip()
+    assert base.startswith("WITH ")
+    holders_cte = base[len("WITH "):].rsplit("SELECT cluster, snapshot, db", 1)[0].rstrip().rstrip(",")
+    return "WITH " + SCANNED_FILES_SQL + "," + holders_cte + """,
+b AS (SELECT cluster, snapshot, db, "table", name, size, bsize, sha1 FROM e
+      WHERE reference IS NULL AND sha1 IS NOT NULL AND (cluster, snapshot) IN (SELECT cluster, snapshot FROM c)),
+o AS (SELECT cluster, db, "table", name, sha1, min(snapshot) AS reference,
+             arg_min(size, snapshot) AS hsize, arg_min(bsize, snapshot) AS hbsize FROM b GROUP BY ALL),
+cur AS (SELECT cluster, db, "table", name, sha1(content) AS sha1, octet_length(content) AS content_size FROM scanned
+        WHERE db <> 'system' AND cluster IN (SELECT cluster FROM f))
+SELECT cur.cluster, cur.db, cur."table", cur.name, cur.sha1, o.reference,
+       CASE WHEN o.reference IS NOT NULL THEN o.hsize ELSE cur.content_size END::BIGINT AS size, o.hbsize::BIGINT AS bsize
+FROM cur LEFT JOIN o USING (cluster, db, "table", name, sha1)
+"""
+
+
+def incremental_preview_sql(name: str) -> str:
+    return "WITH d AS (" + dedup_against_chain_sql(name) + """)
+SELECT cluster, db, "table", count(*)::BIGINT AS files,
+       count(*) FILTER (WHERE reference IS NULL)::BIGINT AS stored_files,
+       count(*) FILTER (WHERE reference IS NOT NULL)::BIGINT AS reused_files,
+       coalesce(sum(size) FILTER (WHERE reference IS NULL), 0)::BIGINT AS stored_bytes,
+       coalesce(sum(size) FILTER (WHERE reference IS NOT NULL), 0)::BIGINT AS reused_bytes
+FROM d WHERE sha1 IS NOT NULL GROUP BY ALL
+"""

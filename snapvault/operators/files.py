@@ -230,3 +230,34 @@ def write_documents(documents: DataFrame, repo: str, names: list[str]) -> DataFr
     return documents.select("cluster", "snapshot", "document").mapInArrow(
         lambda it: _document_batches(it, repo, names), "cluster string, snapshot string, files bigint"
     )
+
+
+# Reference query: frozen table files of the newest freeze (DuckDB dialect).
+SCANNED_FILES_SQL = r"""
+v AS (SELECT storage, regexp_replace(root, '/+$', '') AS root FROM storage_volumes),
+vf AS (SELECT DISTINCT ON (cluster, path) * FROM volume_files),
+lf AS (SELECT vf.cluster, vf.path, vf.storage, vf.size, vf.content, substr(vf.path, length(v.root) + 9) AS rest
+       FROM vf JOIN v USING (storage) WHERE starts_with(vf.path, v.root || '/shadow/')),
+pf AS (SELECT *,
+         regexp_extract(rest, '^([0-9]+)/(?:store/([^/]{3})/([^/]+)|data/([^/]+)/([^/]+))/([^/]+(?:/[^/]+)+)$', 1) AS n,
+         regexp_extract(rest, '^([0-9]+)/(?:store/([^/]{3})/([^/]+)|data/([^/]+)/([^/]+))/([^/]+(?:/[^/]+)+)$', 3) AS uuid,
+         regexp_extract(rest, '^([0-9]+)/(?:store/([^/]{3})/([^/]+)|data/([^/]+)/([^/]+))/([^/]+(?:/[^/]+)+)$', 4) AS db_dir,
+         regexp_extract(rest, '^([0-9]+)/(?:store/([^/]{3})/([^/]+)|data/([^/]+)/([^/]+))/([^/]+(?:/[^/]+)+)$', 5) AS table_dir,
+         regexp_extract(rest, '^([0-9]+)/(?:store/([^/]{3})/([^/]+)|data/([^/]+)/([^/]+))/([^/]+(?:/[^/]+)+)$', 6) AS name
+       FROM lf),
+seg AS (SELECT DISTINCT cluster, db, "table", s AS seg
+        FROM (SELECT cluster, db, "table", unnest(string_split(path, '/')) AS s FROM parts_catalog WHERE path IS NOT NULL)
+        WHERE s <> ''),
+found AS (
+  SELECT pf.cluster, pf.path, pf.storage, seg.db, seg."table", pf.name, pf.n::BIGINT AS increment, pf.size, pf.content
+  FROM pf JOIN seg ON pf.cluster = seg.cluster AND pf.uuid = seg.seg WHERE pf.n <> '' AND pf.uuid <> ''
+  UNION ALL
+  SELECT cluster, path, storage, coalesce(url_decode(db_dir), db_dir), coalesce(url_decode(table_dir), table_dir),
+         name, n::BIGINT, size, content FROM pf WHERE n <> '' AND uuid = ''),
+scanned AS (SELECT * FROM found WHERE (cluster, db, "table", increment) IN
+            (SELECT cluster, db, "table", max(increment) FROM found GROUP BY ALL))
+"""
+
+SCAN_FILES_SQL = "WITH " + SCANNED_FILES_SQL + """
+SELECT cluster, path, storage, db, "table", name, increment, size FROM scanned
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapvault.functions.names import name_time
+from snapvault.operators.files import SCANNED_FILES_SQL
 from snapvault.operators.sizes import ENTRY_ROWS_SQL
 
 SYSTEM_DB = "system"
@@ -235,3 +236,32 @@ SELECT cluster, db, "table", name,
        list_min(set_a) AS a_sha1, list_min(set_b) AS b_sha1
 FROM k WHERE NOT in_a OR NOT in_b OR set_a <> set_b
 """
+
+
+PART_INVENTORY_RECONCILE_SQL = "WITH " + SCANNED_FILES_SQL + """,
+d AS (SELECT cluster, db, "table", split_part(name, '/', 1) AS part, count(*) AS files, sum(size) AS bytes_scanned
+      FROM scanned GROUP BY ALL),
+c AS (SELECT cluster, db, "table", part_name AS part, sum(bytes_on_disk) AS bytes_on_disk
+      FROM (SELECT DISTINCT ON (cluster, db, "table", part_name) * FROM parts_catalog) WHERE active GROUP BY ALL)
+SELECT cluster, db, "table", part, coalesce(files, 0)::BIGINT AS files, coalesce(bytes_scanned, 0)::BIGINT AS bytes_scanned,
+       bytes_on_disk::BIGINT AS bytes_on_disk,
+       CASE WHEN files IS NULL THEN 'not_frozen' WHEN bytes_on_disk IS NULL THEN 'orphan'
+            WHEN bytes_scanned = bytes_on_disk THEN 'ok' ELSE 'size_mismatch' END AS status
+FROM d FULL OUTER JOIN c USING (cluster, db, "table", part)
+"""
+
+VERIFY_LIVE_AGAINST_SNAPSHOT_SQL = "WITH " + SCANNED_FILES_SQL + "," + ENTRY_ROWS_SQL + """,
+lv AS (SELECT cluster, db, "table", name, sha1(content) AS live_sha1 FROM scanned WHERE db <> 'system'),
+l AS (SELECT cluster, max(snapshot) AS snapshot FROM okp WHERE right(snapshot, 1) IN ('F', 'D', 'I') GROUP BY cluster),
+sn AS (SELECT cluster, db, "table", name, sha1 AS snap_sha1 FROM e WHERE (cluster, snapshot) IN (SELECT * FROM l)),
+k AS (SELECT cluster, db, "table", name FROM lv UNION SELECT cluster, db, "table", name FROM sn),
+same AS (SELECT DISTINCT lv.cluster, lv.db, lv."table", lv.name FROM lv JOIN sn
+         ON lv.cluster = sn.cluster AND lv.db = sn.db AND lv."table" = sn."table" AND lv.name = sn.name AND lv.live_sha1 = sn.snap_sha1)
+SELECT k.cluster, k.db, k."table", k.name,
+       CASE WHEN (k.cluster, k.db, k."table", k.name) IN (SELECT * FROM same) THEN 'same'
+            WHEN (k.cluster, k.db, k."table", k.name) IN (SELECT cluster, db, "table", name FROM lv)
+             AND (k.cluster, k.db, k."table", k.name) IN (SELECT cluster, db, "table", name FROM sn) THEN 'changed'
+            WHEN (k.cluster, k.db, k."table", k.name) IN (SELECT cluster, db, "table", name FROM lv) THEN 'new'
+            ELSE 'gone' END AS status
+FROM k
+"""

@@ -189,3 +189,29 @@ def verify_snapshot(entries: DataFrame, transfer_log: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return expected_flag.select(*key, status.alias("status"))
+
+
+VERIFY_SNAPSHOT_SQL = """
+WITH e AS (
+  SELECT DISTINCT cluster, snapshot, db, "table", name, "partition",
+         coalesce(storage, 'default') AS storage, size, bsize, lower(sha1) AS sha1, reference
+  FROM snapshot_entries),
+o AS (SELECT DISTINCT cluster, snapshot, op, db, "table", name, coalesce(storage, 'default') AS storage,
+             attempt, status, observed_size, observed_sha1, logged_at, message FROM transfer_log WHERE op = 'restore'),
+obs AS (SELECT cluster, snapshot, db, "table", name, storage,
+               arg_max(observed_sha1, (attempt, logged_at, observed_sha1, observed_size)) AS osha,
+               arg_max(observed_size, (attempt, logged_at, observed_sha1, observed_size)) AS osize
+        FROM o GROUP BY ALL),
+ex AS (SELECT cluster, snapshot, db, "table", name, storage, sha1, size FROM e
+       WHERE (cluster, snapshot) IN (SELECT DISTINCT cluster, snapshot FROM o)),
+k AS (SELECT cluster, snapshot, db, "table", name, storage FROM ex UNION SELECT cluster, snapshot, db, "table", name, storage FROM obs),
+j AS (SELECT k.*, ex.size AS esize, ex.sha1 AS esha, obs.osha, obs.osize FROM k
+      LEFT JOIN ex USING (cluster, snapshot, db, "table", name, storage)
+      LEFT JOIN obs USING (cluster, snapshot, db, "table", name, storage))
+SELECT cluster, snapshot, db, "table", name, storage,
+       CASE WHEN count(esize) = 0 THEN 'unexpected'
+            WHEN bool_or(osha IS NOT NULL) IS NOT TRUE THEN 'missing'
+            WHEN count(*) FILTER (WHERE esize IS NOT NULL AND lower(osha) = esha AND osize = esize) = count(esize) THEN 'ok'
+            ELSE 'mismatch' END AS status
+FROM j GROUP BY ALL
+"""

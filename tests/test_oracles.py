@@ -40,6 +40,16 @@ CASES = {
     "fingerprint_partitions": tables.FINGERPRINT_PARTITIONS_SQL,
     "table_digest": tables.TABLE_DIGEST_SQL,
     "select_partitions": tables.SELECT_PARTITIONS_SQL,
+    "scan_files": files.SCAN_FILES_SQL,
+    "part_inventory_reconcile": live.PART_INVENTORY_RECONCILE_SQL,
+    "verify_live_against_snapshot": live.VERIFY_LIVE_AGAINST_SNAPSHOT_SQL,
+    "dedup_against_chain": chain.dedup_against_chain_sql(jobs.NEXT_INCR),
+    "incremental_preview_files": chain.incremental_preview_sql(jobs.NEXT_INCR),
+    "select_for_restore": restore.restore_point_sql(None),
+    "plan_restore": restore.PLAN_RESTORE_SQL,
+    "restore_size_estimate": restore.RESTORE_SIZE_ESTIMATE_SQL,
+    "point_in_time_restore": restore.point_in_time_restore_sql(jobs.PIT_AT, jobs.PIT_DB, jobs.PIT_TABLE),
+    "verify_snapshot": transfers.VERIFY_SNAPSHOT_SQL,
 }
 
 
@@ -57,3 +67,9 @@ def test_diff_baseline_matches_duckdb(spark, sf01):
 def test_named_restore_point_matches_duckdb(spark, sf01):
     name = jobs.restore_point(spark, sf01).agg({"snapshot": "min"}).first()[0]
     assert_same(jobs.restore_point(spark, sf01, name), restore.restore_point_sql(name), sf01)
+
+
+def test_diff_dedup_and_strict_routing_match_duckdb(spark, sf01):
+    assert_same(jobs.dedup_against_chain(spark, sf01, jobs.NEXT_DIFF), chain.dedup_against_chain_sql(jobs.NEXT_DIFF), sf01)
+    strict = jobs.plan_restore(spark, sf01, fallback=False, strict=True)
+    assert_same(strict, "SELECT * EXCLUDE (size, bsize) FROM (" + restore.plan_restore_sql(None, False, True) + ")", sf01)
