@@ -204,12 +204,13 @@ def checksum_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_files(inputs: Inputs, include_system: bool = False) -> DataFrame:
-    """Scanned files with their content checksum (null when unreadable)."""
-    scanned = files.scan_files(inputs.volume_files, inputs.storage_volumes, inputs.parts_catalog)
+    """Scanned files with their content's length and SHA-1 (null when unreadable), in one pass."""
+    scanned = files.scan_files(inputs.volume_files, inputs.storage_volumes, inputs.parts_catalog, keep_content=True)
     if not include_system:
         scanned = scanned.where(F.col("db") != live.SYSTEM_DB)
-    sums = files.checksum_files(inputs.volume_files).select("cluster", "path", F.col("size").alias("content_size"), "sha1")
-    return scanned.join(sums, ["cluster", "path"], "left")
+    return scanned.select(
+        "*", F.octet_length("content").cast("long").alias("content_size"), F.sha1("content").alias("sha1")
+    ).drop("content")
 
 
 def part_inventory_reconcile(spark: SparkSession, folder: str) -> DataFrame:

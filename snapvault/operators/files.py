@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapvault.functions.text import percent_decode
+from snapvault.session import bounded_broadcast
 
 # <n>/store/<3 chars>/<uuid>/<rest> or <n>/data/<db_dir>/<table_dir>/<rest>, rest having two or more segments.
 SHADOW_PATTERN = r"^([0-9]+)/(?:store/([^/]{3})/([^/]+)|data/([^/]+)/([^/]+))/([^/]+(?:/[^/]+)+)$"
@@ -39,45 +40,58 @@ def uuid_tables(parts_catalog: DataFrame) -> DataFrame:
     return segs.where(F.col("segment") != "").distinct()
 
 
+def _resolve(files: DataFrame, roots: DataFrame, tables: DataFrame, cols: list[str]) -> DataFrame:
+    """Locate files under their volume's shadow folder and name their database and table."""
+    located = files.join(roots, "storage").where(
+        F.col("path").startswith(F.concat(F.col("root"), F.lit("/shadow/")))
+    ).select(*cols, F.expr("substring(path, length(root) + 9)").alias("rest")).where(F.col("rest").rlike(SHADOW_PATTERN))
+    parts = F.split("rest", "/", 5)
+    parsed = located.select(
+        *cols,
+        F.get(parts, 0).try_cast("long").alias("increment"), F.get(parts, 1).alias("layout"),
+        F.get(parts, 2).alias("first"), F.get(parts, 3).alias("second"), F.get(parts, 4).alias("name"),
+    ).withColumn("uuid", F.when(F.col("layout") == "store", F.col("second")))
+    return parsed.join(tables, ["cluster", "uuid"], "left").select(
+        *cols, "name", "increment",
+        F.when(F.col("layout") == "data", percent_decode(F.col("first"))).otherwise(F.col("uuid_db")).alias("db"),
+        F.when(F.col("layout") == "data", percent_decode(F.col("second"))).otherwise(F.col("uuid_table")).alias("table"),
+    ).where(F.col("db").isNotNull())
+
+
 def scan_files(volume_files: DataFrame, storage_volumes: DataFrame, parts_catalog: DataFrame,
                keep_content: bool = False) -> DataFrame:
     """Every frozen table file on a known volume, from the newest freeze of each table.
 
     Returns cluster, path, storage, db, table, name, increment, size (plus content on request).
+    Paths are checked with one regular expression and cut with one ``split``: both layouts
+    have four segments (number, store or data, two folder names) before the file's name.
+    Store-layout files find their table through a left join on the folder's UUID, so all
+    files flow through one branch.  The newest freeze per table is a small aggregate over
+    the metadata columns alone, joined back, so file contents are read once.
     """
-    roots = F.broadcast(volume_roots(storage_volumes))
-    files = volume_files.dropDuplicates(["cluster", "path"])
-    extra = ["content"] if keep_content else []
-    located = files.join(roots, "storage").where(
-        F.col("path").startswith(F.concat(F.col("root"), F.lit("/shadow/")))
-    ).select(
-        "cluster", "path", "storage", "size", *extra,
-        F.expr("substring(path, length(root) + 9)").alias("rest"),
+    roots = bounded_broadcast(volume_roots(storage_volumes))
+    tables = uuid_tables(parts_catalog).select(
+        "cluster", F.col("segment").alias("uuid"), F.col("db").alias("uuid_db"), F.col("table").alias("uuid_table")
     )
-    parsed = located.select(
-        "cluster", "path", "storage", "size", *extra,
-        F.regexp_extract("rest", SHADOW_PATTERN, 1).alias("n"),
-        F.regexp_extract("rest", SHADOW_PATTERN, 3).alias("uuid"),
-        F.regexp_extract("rest", SHADOW_PATTERN, 4).alias("db_dir"),
-        F.regexp_extract("rest", SHADOW_PATTERN, 5).alias("table_dir"),
-        F.regexp_extract("rest", SHADOW_PATTERN, 6).alias("name"),
-    ).where(F.col("n") != "")
-    by_uuid = parsed.where(F.col("uuid") != "").join(
-        uuid_tables(parts_catalog).withColumnRenamed("segment", "uuid"), ["cluster", "uuid"]
+    meta = ["cluster", "path", "storage", "size"]
+    cols = meta + (["content"] if keep_content else [])
+    resolved = _resolve(volume_files.select(*cols).distinct(), roots, tables, cols)
+    newest = _resolve(volume_files.select(*meta).distinct(), roots, tables, meta).groupBy("cluster", "db", "table").agg(
+        F.max("increment").alias("increment")
     )
-    by_dir = parsed.where(F.col("uuid") == "").select(
-        "*", percent_decode(F.col("db_dir")).alias("db"), percent_decode(F.col("table_dir")).alias("table")
+    return resolved.join(newest, ["cluster", "db", "table", "increment"], "left_semi").select(
+        "cluster", "path", "storage", "db", "table", "name", "increment", F.col("size").cast("long").alias("size"),
+        *(["content"] if keep_content else []),
     )
-    cols = ["cluster", "path", "storage", "db", "table", "name",
-            F.col("n").try_cast("long").alias("increment"), F.col("size").cast("long").alias("size"), *extra]
-    found = by_uuid.select(*cols).unionByName(by_dir.select(*cols))
-    newest = found.groupBy("cluster", "db", "table").agg(F.max("increment").alias("increment"))
-    return found.join(newest, ["cluster", "db", "table", "increment"], "left_semi")
 
 
 def checksum_files(volume_files: DataFrame) -> DataFrame:
-    """Byte length and SHA-1 of every file's content; unreadable files have nulls."""
-    files = volume_files.dropDuplicates(["cluster", "path"])
+    """Byte length and SHA-1 of every file's content; unreadable files have nulls.
+
+    Rows with the same cluster and path are copies, so exact repeats are dropped with a
+    hash aggregate before hashing.
+    """
+    files = volume_files.select("cluster", "path", "content").distinct()
     readable = F.col("content").isNotNull()
     return files.select(
         "cluster", "path",

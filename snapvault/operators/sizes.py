@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapvault.functions.names import is_valid_name, name_day, type_of_name
 from snapvault.functions.text import bytes_text
+from snapvault.session import bounded_broadcast
 
 COUNTERS = ["size", "bsize", "repo_size", "repo_bsize"]
 
@@ -168,7 +169,7 @@ FROM d
 
 def volume_usage(ok_entries: DataFrame, storage_volumes: DataFrame) -> DataFrame:
     """Stored files and bytes per source volume, flagging volumes the configuration lacks."""
-    known = F.broadcast(storage_volumes.select("storage").distinct().withColumn("known", F.lit(True)))
+    known = bounded_broadcast(storage_volumes.select("storage").distinct().withColumn("known", F.lit(True)))
     usage = ok_entries.where(F.col("reference").isNull()).groupBy("cluster", "storage").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size").cast("long").alias("bytes"),

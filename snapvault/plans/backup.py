@@ -133,7 +133,8 @@ def run_backup(spark: SparkSession, repo: str, runs: DataFrame, volume_files: Da
     """Back up the files of every cluster in ``runs`` into ``repo`` and commit each snapshot."""
     checkpoint_root(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    errors = chain.runs_without_full(readable, runs).withColumn("error", F.lit("no readable full"))
+    runs = runs.checkpoint(eager=True)
+    errors = chain.runs_without_full(readable, runs).withColumn("error", F.lit("no readable full")).checkpoint(eager=True)
     runs = runs.join(errors.select("cluster"), "cluster", "left_anti")
     candidates = files_to_back_up(volume_files, storage_volumes, parts_catalog, runs)
     planned = plan_backup(candidates, entries, readable, runs)
