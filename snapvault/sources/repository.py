@@ -138,13 +138,14 @@ def chain_frames(spark: SparkSession, repo: str) -> tuple[DataFrame, DataFrame]:
     """(entries, readable) of this repository, in the shape the backup chain expects.
 
     Entries are the committed entry rows with exact repeats removed; readable snapshots
-    are those committed with state ok.
+    are those with a commit marker.  A marker whose state is 'partial' records files that
+    could not be read; the snapshot is still complete for every file it lists.
     """
     entries = committed_entries(spark, repo).select(
         "cluster", "snapshot", "db", "table", "name", "partition", "storage", "size", "bsize",
         F.lower("sha1").alias("sha1"), "reference",
     ).distinct()
-    readable = committed(spark, repo).where(F.col("state") == "ok").select("cluster", "snapshot")
+    readable = committed(spark, repo).select("cluster", "snapshot")
     return entries, readable
 
 

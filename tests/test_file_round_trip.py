@@ -87,9 +87,11 @@ def test_full_then_incremental_then_restore(spark, tmp_path):
     with open(archive, "rb") as fh:
         assert gzip.decompress(fh.read()) == FILES[f"{ROOT}/shadow/7/data/db1/raw%20import/all_1_1_0/packed.gz"]
 
-    # A partial full is not a chain base: the next incremental has no readable full.
+    # A partial full is committed: the next incremental builds on it and still fails the unreadable file.
     inc = run(spark, folder, repo, "20260102_000000I")
-    assert inc.errors.count() == 1
+    assert inc.errors.count() == 0
+    assert inc.entries.where("reference IS NULL").count() == 0
+    assert inc.outcomes.where("status = 16").count() == 1
 
     # Without the unreadable file, the full commits and an incremental reuses everything unchanged.
     good = {p: c for p, c in FILES.items() if c is not None}
