@@ -129,14 +129,20 @@ def small_arrow_batches(spark: SparkSession, rows: int = 64):
 
 def run_backup(spark: SparkSession, repo: str, runs: DataFrame, volume_files: DataFrame,
                storage_volumes: DataFrame, parts_catalog: DataFrame, snapshot_tables: DataFrame,
-               entries: DataFrame, readable: DataFrame, keep_matching: bool = False) -> BackupResult:
-    """Back up the files of every cluster in ``runs`` into ``repo`` and commit each snapshot."""
+               entries: DataFrame, readable: DataFrame, keep_matching: bool = False,
+               selected_tables: DataFrame | None = None) -> BackupResult:
+    """Back up the files of every cluster in ``runs`` into ``repo`` and commit each snapshot.
+
+    ``selected_tables`` (cluster, db, table), when given, limits the backup to those tables.
+    """
     checkpoint_root(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     runs = runs.checkpoint(eager=True)
     errors = chain.runs_without_full(readable, runs).withColumn("error", F.lit("no readable full")).checkpoint(eager=True)
     runs = runs.join(errors.select("cluster"), "cluster", "left_anti")
     candidates = files_to_back_up(volume_files, storage_volumes, parts_catalog, runs)
+    if selected_tables is not None:
+        candidates = candidates.join(selected_tables, ["cluster", "db", "table"], "left_semi")
     planned = plan_backup(candidates, entries, readable, runs)
 
     target = repo_io.archive_path(
