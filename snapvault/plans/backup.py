@@ -236,3 +236,39 @@ def stopped_runs(listing: DataFrame, snapshot_tables: DataFrame) -> DataFrame:
         F.when(letter("snapshot") == "P", F.col("p.table")).alias("run_table"),
         F.when(letter("snapshot") == "P", F.col("p.pattern")).alias("pattern"),
     )
+
+
+def _backup_rows_sql(where: str = "") -> str:
+    return "WITH " + files.SCANNED_FILES_SQL + f""",
+pc AS (SELECT DISTINCT ON (cluster, db, "table", part_name) cluster, db, "table", part_name, "partition" FROM parts_catalog),
+cur AS (SELECT s.cluster, s.db, s."table", s.name, pc."partition", s.storage,
+               octet_length(s.content)::BIGINT AS size, sha1(s.content) AS sha1
+        FROM scanned s LEFT JOIN pc ON s.cluster = pc.cluster AND s.db = pc.db AND s."table" = pc."table"
+             AND split_part(s.name, '/', 1) = pc.part_name
+        WHERE s.db <> 'system' AND s.content IS NOT NULL {where})
+"""
+
+
+def full_backup_sql() -> str:
+    """Reference rows of a full file-mode backup (DuckDB dialect)."""
+    return _backup_rows_sql() + """
+SELECT cluster, db, "table", name, "partition", storage, size, sha1, NULL::VARCHAR AS reference FROM cur
+"""
+
+
+def chained_backup_sql(name: str) -> str:
+    """Reference rows of a diff or incremental file-mode backup named ``name``."""
+    return _backup_rows_sql() + f""",
+d AS ({chain.dedup_against_chain_sql(name)})
+SELECT cur.cluster, cur.db, cur."table", cur.name, cur."partition", cur.storage, cur.size, cur.sha1, d.reference
+FROM cur JOIN d USING (cluster, db, "table", name, sha1)
+"""
+
+
+def partition_backup_sql(db: str, table: str, pattern: str) -> str:
+    """Reference rows of a part snapshot of one table's partitions matching ``pattern``."""
+    quoted = pattern.replace("'", "''")
+    return _backup_rows_sql(f"""AND s.db = '{db}' AND s."table" = '{table}'""") + f"""
+SELECT cluster, db, "table", name, "partition", storage, size, sha1, NULL::VARCHAR AS reference FROM cur
+WHERE "partition" LIKE '{quoted}' ESCAPE ''
+"""

@@ -7,6 +7,7 @@ import pytest
 from oracle import assert_same
 from snapvault import jobs
 from snapvault.operators import audit, chain, files, live, restore, sizes, tables, transfers
+from snapvault.plans import backup
 
 NOW = "(" + jobs.DEFAULT_NOW_SQL + ")"
 
@@ -73,3 +74,13 @@ def test_diff_dedup_and_strict_routing_match_duckdb(spark, sf01):
     assert_same(jobs.dedup_against_chain(spark, sf01, jobs.NEXT_DIFF), chain.dedup_against_chain_sql(jobs.NEXT_DIFF), sf01)
     strict = jobs.plan_restore(spark, sf01, fallback=False, strict=True)
     assert_same(strict, "SELECT * EXCLUDE (size, bsize) FROM (" + restore.plan_restore_sql(None, False, True) + ")", sf01)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_backups_match_duckdb(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(jobs.backup_full_files(spark, folder), backup.full_backup_sql(), folder)
+    assert_same(jobs.backup_incremental_files(spark, folder), backup.chained_backup_sql(jobs.NEXT_INCR), folder)
+    assert_same(jobs.backup_differential_files(spark, folder), backup.chained_backup_sql(jobs.NEXT_DIFF), folder)
+    assert_same(jobs.backup_partition_files(spark, folder),
+                backup.partition_backup_sql(jobs.PART_DB, jobs.PART_TABLE, jobs.PART_PATTERN), folder)
