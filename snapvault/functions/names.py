@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A valid snapshot name: date, underscore, time, then the type letter (\\z: no trailing newline).
+# A valid snapshot name: date, underscore, time, then the type letter; \z also refuses a trailing newline.
 NAME_PATTERN = r"^[0-9]{8}_[0-9]{6}[FDIP]\z"
 
 # Type letter to the type word used in manifests and reports.

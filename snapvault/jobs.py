@@ -521,7 +521,7 @@ def export_v1_manifests(spark: SparkSession, folder: str, repo: str | None = Non
         F.col("committed") & (F.col("manifest") == "parquet")
     ).select("cluster", "snapshot", type_of_name("snapshot").alias("type"), "started_at", "stopped_at", "filter")
     documents = legacy.export_documents(snaps, r.inputs.snapshot_tables, r.entries).checkpoint(eager=True)
-    files.write_documents(documents, repo, ["backup.json.gz", "backup.json.copy.gz"]).collect()
+    files.write_documents(documents, repo, ["backup.json.gz", "backup.json.copy.gz"]).agg(F.sum("files")).collect()
     return documents
 
 
