@@ -21,7 +21,7 @@ def like_regex(pattern: str) -> str:
             out.append(ch)
         else:
             out.append("\\x{%x}" % ord(ch))
-    out.append("$")
+    out.append("\\z")
     return "".join(out)
 
 

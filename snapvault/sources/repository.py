@@ -102,9 +102,10 @@ def write_manifest_part(df: DataFrame, repo: str, part: str) -> None:
     """Write rows of one manifest part, replacing only the (cluster, snapshot) folders present."""
     schema = PARTS[part]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    writer = df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "cluster", "snapshot"
-    )
+    # Rebalance on the folder keys: small snapshots share a task and a file, a snapshot
+    # holding a large share of the rows is split over several tasks.
+    rows = df.select(*cols).hint("rebalance", "cluster", "snapshot")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cluster", "snapshot")
     if part == "commits":
         writer.json(manifest_path(repo, part))
     else:

@@ -37,7 +37,8 @@ def test_like_without_escape(spark):
     assert matches("%") == set(values)
     assert matches("ab\\%c") == set()
     assert matches("line%") == {"line\nbreak"}
-    assert like_regex("a.b") == "(?s)^a\\x{2e}b$"
+    assert like_regex("a.b") == "(?s)^a\\x{2e}b\\z"
+    assert matches("line") == set()
 
 
 def test_percent_escape_round_trip(spark):
