@@ -275,3 +275,12 @@ scanned AS (SELECT * FROM found WHERE (cluster, db, "table", increment) IN
 SCAN_FILES_SQL = "WITH " + SCANNED_FILES_SQL + """
 SELECT cluster, path, storage, db, "table", name, increment, size FROM scanned
 """
+
+
+def digest_archive(archive: str):
+    """Length and SHA-1 of the bytes inside a gzip archive, or (None, None) when absent or unreadable."""
+    try:
+        raw = gzip.decompress(_read_bytes(archive))
+    except (FileNotFoundError, OSError, EOFError):
+        return None, None
+    return len(raw), hashlib.sha1(raw).hexdigest()

@@ -154,3 +154,17 @@ def test_scan_takes_newest_freeze_and_decodes_dirs(spark, tmp_path):
     assert {r.table for r in rows} == {"raw import", "events"}
     assert not any("increment.txt" in r.path for r in rows)
     del repo
+
+
+def test_verify_archives_without_restoring(spark, tmp_path):
+    good = {p: c for p, c in FILES.items() if c is not None}
+    folder = write_tables(spark, str(tmp_path / "tables"), **tables_for(good))
+    repo = str(tmp_path / "repo")
+    run(spark, folder, repo, "20260101_000000F")
+    volumes = Inputs(spark, folder).storage_volumes
+    assert {r.status for r in file_restore.verify_archives(spark, repo, volumes).collect()} == {"ok"}
+    with open(f"{repo}/{C}/20260101_000000F/data/db1/raw%20import/all_1_1_0/data.bin.gz", "wb") as fh:
+        fh.write(gzip.compress(b"other bytes", mtime=0))
+    status = {r.name: r.status for r in file_restore.verify_archives(spark, repo, volumes).collect()}
+    assert status["all_1_1_0/data.bin"] == "mismatch"
+    assert sum(1 for s in status.values() if s == "ok") == len(status) - 1
