@@ -87,10 +87,16 @@ def backup(spark: SparkSession, folder: str, repo: str, kind: str = "full", name
 
 def restore(spark: SparkSession, repo: str, storage_volumes: DataFrame, staging: str, attach_root: str | None = None,
             name: str | None = None, object_filter: dict | None = None, fallback: bool = True,
-            strict: bool = False) -> file_restore.RestoreResult:
-    """Restore the named (or newest) snapshot of every cluster; safe to rerun after a stop."""
+            strict: bool = False, partition_pattern: str | None = None,
+            kinds: list[str] | None = None) -> file_restore.RestoreResult:
+    """Restore the named (or newest) snapshot of every cluster; safe to rerun after a stop.
+
+    ``partition_pattern`` (LIKE) restores only matching partitions; ``kinds`` (for example
+    ["full", "diff", "incr"]) limits which types may be chosen as the newest snapshot.
+    """
+    letters = "".join(LETTERS[k] for k in kinds) if kinds else None
     return file_restore.run_restore(spark, repo, storage_volumes, staging, attach_root, name, object_filter,
-                                    fallback, strict)
+                                    fallback, strict, partition_pattern, letters)
 
 
 def repository_states(spark: SparkSession, repo: str) -> DataFrame:
