@@ -202,12 +202,12 @@ def snapshot_diff(ok_entries: DataFrame, ok_snapshots: DataFrame) -> DataFrame:
         F.max(F.when(F.col("type") == "full", F.col("snapshot"))).alias("a"),
         F.max("snapshot").alias("b"),
     ).where(F.col("a").isNotNull() & (F.col("a") != F.col("b")))
-    sides = ok_entries.join(ends, "cluster").where(
-        (F.col("snapshot") == F.col("a")) | (F.col("snapshot") == F.col("b"))
-    ).select(
-        "cluster", "db", "table", "name", "sha1",
-        (F.col("snapshot") == F.col("a")).alias("is_a"), (F.col("snapshot") == F.col("b")).alias("is_b"),
-    )
+    # Two rows per cluster, keyed by snapshot, so entries meet them on (cluster, snapshot).
+    pick = ends.select("cluster", F.explode(F.array(
+        F.struct(F.col("a").alias("snapshot"), F.lit(True).alias("is_a"), F.lit(False).alias("is_b")),
+        F.struct(F.col("b").alias("snapshot"), F.lit(False).alias("is_a"), F.lit(True).alias("is_b")),
+    )).alias("s")).select("cluster", "s.snapshot", "s.is_a", "s.is_b")
+    sides = ok_entries.join(pick, ["cluster", "snapshot"]).select("cluster", "db", "table", "name", "sha1", "is_a", "is_b")
     per_key = sides.groupBy("cluster", "db", "table", "name").agg(
         F.max("is_a").alias("in_a"), F.max("is_b").alias("in_b"),
         F.array_sort(F.collect_set(F.when(F.col("is_a"), F.col("sha1")))).alias("set_a"),

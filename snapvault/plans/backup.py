@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from snapvault.functions.names import letter, type_of_name
 from snapvault.operators import chain, files
 from snapvault.operators.live import SYSTEM_DB
-from snapvault.session import checkpoint_root
+from snapvault.session import bounded_broadcast, checkpoint_root
 from snapvault.sources import repository as repo_io
 
 FILE_ERROR = 16
@@ -137,7 +137,9 @@ def run_backup(spark: SparkSession, repo: str, runs: DataFrame, volume_files: Da
     """
     checkpoint_root(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    runs = runs.checkpoint(eager=True)
+    # One row per cluster: materialize it once and broadcast it behind a row count, so the
+    # file rows of a cluster holding most of the data are never shuffled to meet it.
+    runs = bounded_broadcast(runs.checkpoint(eager=True))
     errors = chain.runs_without_full(readable, runs).withColumn("error", F.lit("no readable full")).checkpoint(eager=True)
     runs = runs.join(errors.select("cluster"), "cluster", "left_anti")
     candidates = files_to_back_up(volume_files, storage_volumes, parts_catalog, runs)
