@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapvault.functions.names import NAME_PATTERN, is_valid_name, name_time, type_of_name
+from snapvault.functions.names import NAME_PATTERN, name_time, type_of_name
 from snapvault.operators.sizes import ENTRY_ROWS_SQL
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapvault.functions.names import is_valid_name, name_day, type_of_name
+from snapvault.functions.names import is_valid_name, name_day
 from snapvault.functions.text import bytes_text
 from snapvault.session import bounded_broadcast
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapvault.functions.names import is_valid_name, type_of_name
-from snapvault.operators.sizes import ENTRY_ROWS_SQL
 
 # Status bits of a transfer outcome, lowest first.
 STATUS_BITS = [1, 2, 4, 8, 16, 32, 64]

@@ -7,7 +7,6 @@ import gzip
 import hashlib
 import os
 
-from pyspark.sql import functions as F
 
 from builders import write_tables
 from snapvault.operators.manifests import Repository
