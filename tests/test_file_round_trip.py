@@ -167,3 +167,27 @@ def test_verify_archives_without_restoring(spark, tmp_path):
     status = {r.name: r.status for r in file_restore.verify_archives(spark, repo, volumes).collect()}
     assert status["all_1_1_0/data.bin"] == "mismatch"
     assert sum(1 for s in status.values() if s == "ok") == len(status) - 1
+
+
+def test_rerun_keeps_matching_archives(spark, tmp_path):
+    import glob
+
+    good = {p: c for p, c in FILES.items() if c is not None}
+    folder = write_tables(spark, str(tmp_path / "tables"), **tables_for(good))
+    repo = str(tmp_path / "repo")
+    inputs = Inputs(spark, folder)
+    entries, readable = repo_io.chain_frames(spark, repo)
+    runs = backup.same_name_runs(inputs.volume_files, "20260101_000000F")
+
+    def once():
+        return backup.run_backup(spark, repo, runs, inputs.volume_files, inputs.storage_volumes,
+                                 inputs.parts_catalog, inputs.snapshot_tables, entries, readable, keep_matching=True)
+
+    first = sorted(map(tuple, once().entries.collect()))
+    archives = sorted(glob.glob(f"{repo}/{C}/**/*.gz", recursive=True))
+    stamps = {a: os.stat(a).st_mtime_ns for a in archives}
+    second = sorted(map(tuple, once().entries.collect()))
+    assert first == second
+    assert sorted(glob.glob(f"{repo}/{C}/**/*.gz", recursive=True)) == archives
+    assert {a: os.stat(a).st_mtime_ns for a in archives} == stamps
+    assert not glob.glob(f"{repo}/{C}/**/.*.tmp", recursive=True)
