@@ -243,3 +243,18 @@ def test_retention_what_if(spark, folder):
             freed = sum(v[2] for _, v in rows if v[0] == "delete")
             kept_fulls = sum(1 for k, v in rows if v[0] == "keep" and k[1].endswith("F"))
             assert got[(c, keep)] == (deleted, freed, kept_fulls)
+
+
+def test_import_v1_manifests(spark, folder, tmp_path):
+    docs = brute.legacy_documents(folder)
+    expected = {}
+    for e in brute.legacy_entries(folder):
+        key = (e["cluster"], e["snapshot"], e["db"], e["table"], e["name"])
+        expected[key] = (e["size"], e["bsize"], e["reference"], e["storage"], "ok")
+    for (cluster, snapshot), doc in docs.items():
+        if doc is None:
+            expected[(cluster, snapshot, None, None, None)] = (None, None, None, None, "unreadable")
+    got = {}
+    for r in jobs.import_v1_manifests(spark, folder, repo=str(tmp_path / "repo")).collect():
+        got[(r.cluster, r.snapshot, r.db, r.table, r.name)] = (r.size, r.bsize, r.reference, r.storage, r.state)
+    assert got == expected
