@@ -78,6 +78,10 @@ def spread(df: DataFrame) -> DataFrame:
     partitions, as any large table has, are returned unchanged, so no shuffle is added.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+    current = df.rdd.getNumPartitions()
+    # Fan out by at most 64 times, so a small table on a very large cluster does not turn
+    # into thousands of near-empty tasks.
+    target = min(cores, current * 64)
+    if current * 2 <= target:
+        return df.repartition(target)
     return df

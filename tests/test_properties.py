@@ -62,3 +62,34 @@ def test_snapshot_without_commit_marker_is_not_restored(spark, tmp_path, sf001):
     entries, readable = repo_io.chain_frames(spark, repo)
     assert {r.snapshot for r in readable.collect()} == {"20260701_000000F"}
     assert entries.where("snapshot = '20260702_000000F'").count() == 0
+
+
+EDGES = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), max_size=14)
+
+
+@settings(max_examples=12, deadline=None)
+@given(EDGES)
+def test_reference_closure_matches_breadth_first_search(spark, edges):
+    from collections import deque
+
+    from snapvault.operators import graph
+
+    rows = [("c", f"s{a}", f"s{b}") for a, b in edges] + [("d", "s0", "s1")]
+    df = spark.createDataFrame(rows, "cluster string, snapshot string, reference string")
+    got = {(r.cluster, r.src, r.dst): r.hops for r in graph.reference_closure(df).collect()}
+    adj = {}
+    for c, s, r in set(rows):
+        adj.setdefault((c, s), set()).add(r)
+    expected = {}
+    for (c, src), targets in adj.items():
+        seen = {}
+        queue = deque((t, 1) for t in targets)
+        while queue:
+            node, d = queue.popleft()
+            if node in seen:
+                continue
+            seen[node] = d
+            queue.extend((n, d + 1) for n in adj.get((c, node), ()) if n not in seen)
+        for dst, hops in seen.items():
+            expected[(c, src, dst)] = hops
+    assert got == expected
