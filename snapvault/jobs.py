@@ -520,7 +520,9 @@ def export_v1_manifests(spark: SparkSession, folder: str, repo: str | None = Non
     snaps = r.inputs.repo_snapshots.dropDuplicates(["cluster", "snapshot"]).where(
         F.col("committed") & (F.col("manifest") == "parquet")
     ).select("cluster", "snapshot", type_of_name("snapshot").alias("type"), "started_at", "stopped_at", "filter")
-    documents = legacy.export_documents(snaps, r.inputs.snapshot_tables, r.entries).checkpoint(eager=True)
+    # Entry values go out as stored (exact repeats once, a null volume read as 'default').
+    rows = r.inputs.snapshot_entries.withColumn("storage", F.coalesce("storage", F.lit("default"))).distinct()
+    documents = legacy.export_documents(snaps, r.inputs.snapshot_tables, rows).checkpoint(eager=True)
     files.write_documents(documents, repo, ["backup.json.gz", "backup.json.copy.gz"]).agg(F.sum("files")).collect()
     return documents
 
