@@ -99,3 +99,21 @@ def test_attach_modes(spark, tmp_path):
     with pytest.raises(ts.SnapshotError):
         ts.attach_partitions(spark, d, target)
     assert ts.attach_partitions(spark, v0, str(tmp_path / "fresh")).where("date = '1970-01-01'").count() == 1
+
+
+def test_appended_snapshots_read_each_partition_from_its_own_holder(spark, tmp_path):
+    repo = str(tmp_path / "repo")
+    base = spark.createDataFrame(rows(), SCHEMA)
+    ts.snapshot_table(spark, base, repo, "20260101_000000F")
+    d = dt.date
+    first = spark.createDataFrame([("x", d(2026, 1, 2), 7, "one")], SCHEMA)
+    ts.snapshot_appended(spark, first, repo, "20260101_000001I", "20260101_000000F")
+    # The same partition changes again, together with one still held by the full.
+    second = spark.createDataFrame([("y", d(2026, 1, 2), 8, "two"), ("z", d(2026, 1, 1), 9, "three")], SCHEMA)
+    ts.snapshot_appended(spark, second, repo, "20260101_000002I", "20260101_000001I")
+    everything = base.unionByName(first).unionByName(second)
+    restored = ts.restore_table(spark, repo, "20260101_000002I")
+    assert restored.exceptAll(everything).count() == 0 and everything.exceptAll(restored).count() == 0
+    refs = {r.partition: r.reference for r in ts.manifest(spark, repo, "20260101_000002I").collect()}
+    assert refs["2026-01-02"] is None and refs["2026-01-01"] is None
+    assert refs["2026-01-03"] == "20260101_000000F"
