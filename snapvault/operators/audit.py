@@ -1,5 +1,10 @@
 """Checks over the repository listing and manifests: names, headers, duplicate keys,
-definition checksums, schema history and stale folders."""
+definition checksums, schema history and stale folders.
+
+Duplicate keys are found with one aggregate keyed by the full entry key, so its groups
+stay small however the entries are skewed; schema history windows over one table's
+definition rows, which grow with the number of snapshots, not with the data.
+"""
 
 from __future__ import annotations
 

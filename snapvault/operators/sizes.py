@@ -3,6 +3,8 @@
 All sums are ordinary partial/final hash aggregates; per-entry work never leaves
 the JVM.  Rollups aggregate to table level first and expand the much smaller
 table-level result, so the grouping-set expansion does not multiply entry rows.
+Windows and medians run over per-snapshot or per-day summaries, never over entry
+rows, so a cluster or table holding most of the entries is still combined map-side.
 """
 
 from __future__ import annotations

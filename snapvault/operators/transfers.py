@@ -4,6 +4,10 @@ A file of a run is (db, table, name, volume); its final attempt is the row with
 the highest attempt number.  Rows delivered more than once count once.  Status
 values are bit masks: 1 job, 2 database, 4 table, 8 partition, 16 file,
 32 metadata, 64 source access.
+
+Every statistic is two grouped aggregates: per file (fine-grained keys), then per run
+or bit, with partial aggregation on both, so a run with millions of files is folded
+map-side before it is shuffled.
 """
 
 from __future__ import annotations
