@@ -117,3 +117,15 @@ def test_appended_snapshots_read_each_partition_from_its_own_holder(spark, tmp_p
     refs = {r.partition: r.reference for r in ts.manifest(spark, repo, "20260101_000002I").collect()}
     assert refs["2026-01-02"] is None and refs["2026-01-01"] is None
     assert refs["2026-01-03"] == "20260101_000000F"
+
+
+def test_schema_change_stores_every_partition(spark, tmp_path):
+    repo = str(tmp_path / "repo")
+    v0 = spark.createDataFrame(rows(), SCHEMA)
+    ts.snapshot_table(spark, v0, repo, "20260101_000000F")
+    widened = v0.withColumn("extra", F.lit(None).cast("string"))
+    inc = ts.snapshot_table(spark, widened, repo, "20260102_000000I").collect()
+    assert inc and all(r.reference is None for r in inc)
+    restored = ts.restore_table(spark, repo, "20260102_000000I")
+    assert restored.columns == widened.columns
+    assert restored.exceptAll(widened).count() == 0 and widened.exceptAll(restored).count() == 0
