@@ -92,3 +92,15 @@ def test_backup_and_restore_filters(spark, tmp_path):
     assert select_for_restore(point, {"db": ["a"], "unknown": None}).count() == 1
     assert select_for_restore(point, None).count() == 3
     assert select_for_restore(point, {}).count() == 0
+
+
+def test_audits_write_quarantine_tables(spark, odd, tmp_path):
+    folders = str(tmp_path / "folders")
+    checked = jobs.validate_snapshot_listing(spark, odd, quarantine_path=folders)
+    bad = {(r.cluster, r.snapshot) for r in checked.where("NOT ok").collect()}
+    assert bad and {(r.cluster, r.snapshot) for r in spark.read.parquet(folders).collect()} == bad
+    keys = str(tmp_path / "keys")
+    found = jobs.duplicate_entry_keys(spark, odd, quarantine_path=keys)
+    conflicts = found.where("kind = 'conflict'").count()
+    assert spark.read.parquet(keys).count() == conflicts
+    assert {r.kind for r in spark.read.parquet(keys).collect()} <= {"conflict"}
