@@ -93,3 +93,28 @@ def test_reference_closure_matches_breadth_first_search(spark, edges):
         for dst, hops in seen.items():
             expected[(c, src, dst)] = hops
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(min_size=1, max_size=8), min_size=1, max_size=6))
+def test_percent_escape_round_trips(spark, names):
+    from snapvault.functions.text import percent_decode, percent_escape
+
+    escaped = [percent_escape(n) for n in names]
+    assert all(re.fullmatch(r"[A-Za-z0-9_%]*", e) for e in escaped)
+    df = spark.createDataFrame([(e,) for e in escaped], "e string")
+    assert [r.d for r in df.select(percent_decode(F.col("e")).alias("d")).collect()] == names
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(ROW, max_size=10), st.lists(ROW, max_size=10))
+def test_row_diff_rebuilds_the_new_version(spark, before, after):
+    from collections import Counter
+
+    schema = "k string, p int, n int"
+    diff = tables.table_row_diff(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
+    rebuilt = Counter(before)
+    for r in diff:
+        key = (r.k, r.p, r.n)
+        rebuilt[key] += r.copies if r.side == "added" else -r.copies
+    assert +rebuilt == Counter(after)
