@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapvault.llm.storage import stored
 from snapvault.session import checkpoint_root, read_table
 
 RULES = (
@@ -95,10 +96,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, ratio: float = 1.0) -> DataF
         .groupBy("host").agg(ordered.alias("rules"))
     )
     first = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["rule_path"])), F.lit(0))
-    ruled = pages.drop("html").join(fitting, "host", "left").select(
+    ruled = stored(pages.drop("html").join(fitting, "host", "left").select(
         "page_id", "host", "path", F.concat(first["rule_host"], first["rule_path"]).alias("rule"),
         first["rule_verdict"].alias("rule_verdict"),
-    )
+    ), "ruled-pages")
     known = ruled.where("host <> ''").groupBy("host").agg(
         F.count("*").alias("weight"),
         F.count_if(F.col("rule_verdict") == "allow").alias("allowed"),
