@@ -1,21 +1,25 @@
 """Documents whose sets of word n-grams overlap by a Jaccard similarity of at least 75 %.
 
 Equal sets are one class from the start.  Classes meet in tiles: those of similar size
-whose smallest n-gram hashes have one in common.  In a tile, bitmap signatures bound the
-overlap from above, and the few pairs that pass are compared exactly on sorted arrays.
+that have one of their keys in common, which are their smallest n-gram hashes.  In a tile,
+bitmap signatures bound the overlap from above, and the few pairs that pass are compared
+exactly on sorted arrays.
 
 A tile may hold a large part of the corpus, so its pairs are not listed.  First every class
 is compared with the tile's smallest id only; then classes outside the tile's main component
 are compared with those of other components.  Links within a component need no comparison,
 so the components are those of all links.
 
-Two sets with a similarity of 0.75 share none of their ``SKETCH`` smallest hashes with a
-probability below 0.25 ** SKETCH, about 4e-15; smaller sets are compared by all their hashes.
+N-grams of passages that many documents share would fill tiles with documents that have
+nothing else in common.  They are no keys of documents where they are few; documents with
+more of them take a longer row of keys, the frequent ones last, such that two similar sets
+must share one.  Otherwise two sets with a similarity of 0.75 share none of their keys with
+a probability below 0.3 ** 20, about 4e-11.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,11 @@ NGRAM = 5
 SKETCH = 24
 BITS = 1024
 PERCENT = 75
+# An n-gram is frequent if it is among the smallest hashes of so many classes, and of such a
+# share of all classes, which leaves at most SKETCH / FREQUENT_SHARE of them.
+FREQUENT = 50
+FREQUENT_SHARE = 1e-4
+MAX_FREQUENT = 4
 _WEIGHTS = mix(np.arange(1, NGRAM + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -119,6 +128,46 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("number"), _lists(values, first)], ["id", "ngrams"]).filter(same)
 
 
+def _long_keys(frequent) -> Callable:
+    """Keys of documents with many frequent n-grams: a quarter of all and one more, the frequent ones last."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = frequent.value
+        for batch in batches:
+            for part in slices(batch, "text"):
+                values, first = ngram_sets(part.column("text"))
+                same = pa.array(_set_keys(values, first)[0] == np.asarray(part.column("key_1")))
+                row, sizes = np.repeat(np.arange(part.num_rows), np.diff(first)), np.diff(first)
+                often = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
+                values = values[np.lexsort((values, often, row))]
+                count = np.minimum(np.maximum(SKETCH, sizes * (100 - PERCENT) // 100 + 1), sizes)
+                used = np.arange(len(values)) - first[row] < count[row]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("number"), part.column("size"), _lists(values[used], np.concatenate([[0], np.cumsum(count)]))],
+                    ["id", "size", "keys"]).filter(same)
+    return run
+
+
+def _tiles(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id``, ``size``, ``band`` and ``hash`` of each class and each of its keys."""
+    smallest = classes.select("id", "size", "key_1", F.explode("sketch").alias("hash"))
+    least = max(FREQUENT, FREQUENT_SHARE * classes.count())
+    often = smallest.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("hash").toArrow()["hash"]
+    keys = smallest.drop("key_1")
+    if len(often):
+        spark = documents.sparkSession
+        common = F.broadcast(spark.createDataFrame(pa.table({"hash": often})))
+        heavy = stored(smallest.join(common, "hash").groupBy("id", "size", "key_1").agg(F.count("*").alias("n")).where(
+            (F.col("n") > MAX_FREQUENT) | (F.col("size") < SKETCH)).select(F.col("id").alias("number"), "size", "key_1"), "frequent-ngrams")
+        shared = spark.sparkContext.broadcast(np.sort(np.asarray(often).view(np.uint64)))
+        longer = _numbered(documents).join(heavy, "number").select("number", "size", "key_1", "text").mapInArrow(
+            _long_keys(shared), "id long, size long, keys array<long>").select("id", "size", F.explode("keys").alias("hash")).distinct()
+        keys = keys.join(common, "hash", "left_anti").join(heavy.select(F.col("number").alias("id")), "id", "left_anti").select(
+            "id", "size", "hash").unionAll(longer)
+    # Sizes of linked sets lie in the same band or in neighbouring ones.
+    band = F.floor(F.log(F.col("size").cast("double")) / -float(np.log(PERCENT / 100))).cast("int")
+    return stored(keys.withColumn("band", band), "ngram-tiles")
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs that are similar enough, by intersecting their sorted arrays."""
     for batch in batches:
@@ -167,10 +216,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         _sign, "doc_id long, number long, size long, key_1 long, key_2 long, sketch array<long>, bits array<long>"), "ngram-signatures")
     classes = stored(signed.where("size > 0").groupBy("key_1", "key_2", "size").agg(
         F.min("number").alias("id"), F.first("sketch").alias("sketch"), F.first("bits").alias("bits")), "ngram-classes")
-    # Sizes of linked sets lie in the same band or in neighbouring ones.
-    band = F.floor(F.log(F.col("size").cast("double")) / -float(np.log(PERCENT / 100))).cast("int")
-    tiles = classes.select("id", "size", band.alias("band"), F.explode("sketch").alias("hash"))
-
+    tiles = _tiles(documents, classes)
     heads = tiles.groupBy("hash", "band").agg(F.min("id").alias("b")).select(
         "hash", "b", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
     first = _links(documents, classes, tiles.join(heads, ["hash", "band"]).where("id <> b").select(

@@ -79,3 +79,18 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(1000, k) for k in range(900, 990)] + [(2000, 2000), (1500, 1400), (1400, 1500)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {i: 900 for i in [1000, *range(900, 990)]} | {1500: 1400, 1400: 1400}
+
+
+def test_groups_where_many_documents_share_a_passage(spark, sf01, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 4)
+    monkeypatch.setattr(near_duplicates, "FREQUENT_SHARE", 0)
+    draw = random.Random(8)
+    passage = [f"p{i}" for i in range(50)]
+    rows = []
+    for i in range(150):
+        own = [f"o{draw.randrange(10**6)}" for _ in range(draw.choice([0, 5, 8, 12, 40, 200]))]
+        text = own[: len(own) // 2] + passage[draw.randint(0, 3) :] + own[len(own) // 2 :]
+        rows += [(3 * i, " ".join(text)), (3 * i + 1, " ".join(text[: -draw.randint(1, 12)]))]
+    assert found(spark, rows) == brute_force(rows)
+    docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()]
+    assert found(spark, docs) == brute_force(docs)
