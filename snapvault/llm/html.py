@@ -47,6 +47,10 @@ OUTSIDE_NAMES = frozenset(
 )
 
 
+# A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+
+
 class _Element:
     __slots__ = ("tag", "parent", "children", "outside", "linked", "last", "chars", "link_chars", "tags", "spot")
 
@@ -151,7 +155,7 @@ def _measure(page: _Page, everything: bool) -> None:
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one a line; '' where there is none."""
     page = _Page()
-    page.feed(html or "")
+    page.feed(CUT_TAG.sub("", html or ""))
     page.close()
     page._close(1)
     page.elements[0].last = len(page.elements) - 1
