@@ -6,8 +6,9 @@ bitmap signatures bound the overlap from above, and the few pairs that pass are
 exactly on sorted arrays.
 
 A tile may hold a large part of the corpus, so its pairs are not listed.  First every class
-is compared with the tile's smallest id only; then classes outside the tile's main component
-are compared with those of other components.  Links within a component need no comparison,
+is compared with the tile's smallest id only, and those not linked to the tile's main
+component with one more member of it; then what is still outside is compared with all classes
+of other components.  Links within a component need no comparison,
 so the components are those of all links.
 
 N-grams of passages that many documents share would fill tiles with documents that have
@@ -35,14 +36,17 @@ NGRAM = 5
 SKETCH = 24
 BITS = 1024
 PERCENT = 75
-# An n-gram is frequent if it is among the smallest hashes of so many classes, and of such a
-# share of all classes, which leaves at most SKETCH / FREQUENT_SHARE of them.
+# An n-gram is frequent if so many classes hold it, and such a share of all classes, which
+# leaves at most the mean size of a set over FREQUENT_SHARE of them.
 FREQUENT = 50
 FREQUENT_SHARE = 1e-4
 MAX_FREQUENT = 4
 _WEIGHTS = mix(np.arange(1, NGRAM + 2, dtype=np.uint64)) | np.uint64(1)
 
 
+BITMAP = [f"bits_{i}" for i in range(BITS // 64)]
+
+
 def ngram_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of the n-grams of every text, in order, and where each text's begin.
 
@@ -91,33 +95,30 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.packbits(odd.astype(bool).reshape(n, BITS), axis=1).view(np.int64).ravel()
             key_1, key_2 = _set_keys(values, first)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("number"), pa.array(sizes), pa.array(key_1), pa.array(key_2),
+                [part.column("doc_id"), part.column("number"), part.column("text_key"), pa.array(sizes), pa.array(key_1), pa.array(key_2),
                  _lists(values[low], np.concatenate([[0], np.cumsum(np.minimum(sizes, SKETCH))])),
                  _lists(bits, np.arange(n + 1) * (BITS // 64))],
-                ["doc_id", "number", "size", "key_1", "key_2", "sketch", "bits"],
+                ["doc_id", "number", "text_key", "size", "key_1", "key_2", "sketch", "bits"],
             )
 
 
-def _numbered(documents: DataFrame) -> DataFrame:
+def _numbered(documents: DataFrame, *more: Column) -> DataFrame:
     """Texts with their ``number``: the id, or for documents without one a large number made from the text."""
     own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), own).alias("number"),
-                            F.col("text").cast("string").alias("text"))
+                            F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"), *more)
 
 
 def _similar_size(a: Column, b: Column) -> Column:
     return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
 
 
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose bitmaps differ in so many places that their sets cannot overlap enough."""
-    for batch in batches:
-        a, b = (np.asarray(batch.column(c).flatten()).view(np.uint64).reshape(-1, BITS // 64) for c in ("a_bits", "b_bits"))
-        differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-        both = np.asarray(batch.column("a_size")) + np.asarray(batch.column("b_size"))
-        overlap = (both - differ) // 2
-        keep = pa.array(100 * overlap >= PERCENT * (both - overlap))
-        yield batch.select(["a", "b"]).filter(keep)
+def _may_overlap(a: str, b: str) -> Column:
+    """Whether bitmaps and sizes allow enough overlap: each bit that differs is an n-gram that only one set has."""
+    differ = sum((F.bit_count(F.col(f"{a}bits_{i}").bitwiseXOR(F.col(f"{b}bits_{i}"))) for i in range(BITS // 64)), F.lit(0))
+    both = F.col(f"{a}size") + F.col(f"{b}size")
+    # With d different n-grams the similarity is (both - d) / (both + d).
+    return _similar_size(F.col(f"{a}size"), F.col(f"{b}size")) & (100 * (both - differ) >= PERCENT * (both + differ))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,7 @@ def _long_keys(frequent) -> Callable:
                 values, first = ngram_sets(part.column("text"))
                 same = pa.array(_set_keys(values, first)[0] == np.asarray(part.column("key_1")))
                 row, sizes = np.repeat(np.arange(part.num_rows), np.diff(first)), np.diff(first)
-                often = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
+                often = np.isin(values, common)
                 values = values[np.lexsort((values, often, row))]
                 count = np.minimum(np.maximum(SKETCH, sizes * (100 - PERCENT) // 100 + 1), sizes)
                 used = np.arange(len(values)) - first[row] < count[row]
@@ -149,20 +150,27 @@ def _long_keys(frequent) -> Callable:
 
 def _tiles(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """``id``, ``size``, ``band`` and ``hash`` of each class and each of its keys."""
+    spark = documents.sparkSession
     smallest = classes.select("id", "size", "key_1", F.explode("sketch").alias("hash"))
     least = max(FREQUENT, FREQUENT_SHARE * classes.count())
-    often = smallest.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("hash").toArrow()["hash"]
-    keys = smallest.drop("key_1")
-    if len(often):
-        spark = documents.sparkSession
-        common = F.broadcast(spark.createDataFrame(pa.table({"hash": often})))
-        heavy = stored(smallest.join(common, "hash").groupBy("id", "size", "key_1").agg(F.count("*").alias("n")).where(
+
+    def heavy(often: DataFrame) -> DataFrame:
+        """Classes with many frequent n-grams among their smallest, or with one if they are small."""
+        return stored(smallest.join(often, "hash").groupBy("id", "size", "key_1").agg(F.count("*").alias("n")).where(
             (F.col("n") > MAX_FREQUENT) | (F.col("size") < SKETCH)).select(F.col("id").alias("number"), "size", "key_1"), "frequent-ngrams")
-        shared = spark.sparkContext.broadcast(np.sort(np.asarray(often).view(np.uint64)))
-        longer = _numbered(documents).join(heavy, "number").select("number", "size", "key_1", "text").mapInArrow(
-            _long_keys(shared), "id long, size long, keys array<long>").select("id", "size", F.explode("keys").alias("hash")).distinct()
-        keys = keys.join(common, "hash", "left_anti").join(heavy.select(F.col("number").alias("id")), "id", "left_anti").select(
-            "id", "size", "hash").unionAll(longer)
+
+    def count(hashes: DataFrame) -> DataFrame:
+        return hashes.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("hash")
+
+    seen = stored(count(smallest), "frequent-smallest")
+    whole = _numbered(documents).join(heavy(seen), "number").select("number", "key_1", "text").mapInArrow(_sets, "id long, ngrams array<long>")
+    often = stored(count(whole.select(F.explode("ngrams").alias("hash"))).unionAll(seen).distinct(), "frequent-hashes")
+    rare_first = spark.sparkContext.broadcast(np.sort(np.asarray(often.toArrow()["hash"]).view(np.uint64)))
+    crowded = heavy(often)
+    longer = _numbered(documents).join(crowded, "number").select("number", "size", "key_1", "text").mapInArrow(
+        _long_keys(rare_first), "id long, size long, keys array<long>").select("id", "size", F.explode("keys").alias("hash")).distinct()
+    keys = smallest.select("id", "size", "hash").join(often, "hash", "left_anti").join(
+        crowded.select(F.col("number").alias("id")), "id", "left_anti").select("id", "size", "hash").unionAll(longer)
     # Sizes of linked sets lie in the same band or in neighbouring ones.
     band = F.floor(F.log(F.col("size").cast("double")) / -float(np.log(PERCENT / 100))).cast("int")
     return stored(keys.withColumn("band", band), "ngram-tiles")
@@ -188,13 +196,11 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, purpose: str) -> DataFrame:
     """The pairs of classes (``a``, ``b``) that are linked."""
-    side = lambda p: classes.select(*[F.col(c).alias(p + c) for c in ("id", "size", "bits", "sketch")])
+    side = lambda p: classes.select(*[F.col(c).alias(p + c) for c in ("id", "size", "sketch", *BITMAP)])
     # Similar sets share most of their smallest hashes: fewer than 3 of 24 with a probability of 2e-11.
     shared = F.size(F.array_intersect("a_sketch", "b_sketch")) >= F.when(F.least("a_size", "b_size") < SKETCH, 1).otherwise(3)
-    near = pairs.join(side("a_"), F.col("a") == F.col("a_id")).join(side("b_"), F.col("b") == F.col("b_id")).where(
-        _similar_size(F.col("a_size"), F.col("b_size")) & shared
-    ).select("a", "b", "a_size", "b_size", "a_bits", "b_bits").mapInArrow(_bounded, "a long, b long")
-    near = stored(near, purpose + "-candidates")
+    near = stored(pairs.join(side("a_"), F.col("a") == F.col("a_id")).join(side("b_"), F.col("b") == F.col("b_id")).where(
+        _may_overlap("a_", "b_") & shared).select("a", "b"), purpose + "-candidates")
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id").select(
         F.col("id").alias("number"), "key_1"), purpose + "-wanted")
     sets = _numbered(documents).join(wanted, "number").select("number", "key_1", "text").mapInArrow(
@@ -204,8 +210,23 @@ def _links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, purpose:
     return stored(both.select("a", "b", "a_ngrams", "b_ngrams").mapInArrow(_compared, "a long, b long"), purpose + "-links")
 
 
+def _with_heads(rows: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs of a class and the head of its tile, in its own band of sizes and those beside it."""
+    near = heads.select("hash", "b", F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])).alias("band"))
+    return rows.join(near, ["hash", "band"]).where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+
+
+def _open_tiles(tiles: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of tiles with several components: the classes outside the largest one, and those inside."""
+    placed = tiles.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = placed.groupBy("hash", "component").agg(F.count("*").alias("n")).groupBy("hash").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+    found = stored(placed.join(main.select("hash", "main"), "hash"), "open-tiles")
+    return found.where("component <> main"), found.where("component = main")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document, and keys of its row and text.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at least 75 %
     similarity, the document's own included.  Null texts and texts without words have an
@@ -213,34 +234,47 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     gets a number above 2 ** 62.  Repeated rows stay repeated.
     """
     signed = stored(_numbered(documents).mapInArrow(
-        _sign, "doc_id long, number long, size long, key_1 long, key_2 long, sketch array<long>, bits array<long>"), "ngram-signatures")
+        _sign, "doc_id long, number long, text_key long, size long, key_1 long, key_2 long, sketch array<long>, bits array<long>"), "ngram-signatures")
     classes = stored(signed.where("size > 0").groupBy("key_1", "key_2", "size").agg(
-        F.min("number").alias("id"), F.first("sketch").alias("sketch"), F.first("bits").alias("bits")), "ngram-classes")
+        F.min("number").alias("id"), F.first("sketch").alias("sketch"), F.first("bits").alias("bits")
+    ).select("*", *[F.get("bits", F.lit(i)).alias(c) for i, c in enumerate(BITMAP)]).drop("bits"), "ngram-classes")
     tiles = _tiles(documents, classes)
-    heads = tiles.groupBy("hash", "band").agg(F.min("id").alias("b")).select(
-        "hash", "b", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
-    first = _links(documents, classes, tiles.join(heads, ["hash", "band"]).where("id <> b").select(
-        F.col("id").alias("a"), "b").distinct(), "head")
-
-    known = connected_components(first)
-    placed = tiles.join(known, "id", "left").select("hash", "id", "size", F.coalesce("component", "id").alias("component"))
-    main = placed.groupBy("hash", "component").agg(F.count("*").alias("n")).groupBy("hash").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-    open_tiles = stored(placed.join(main.select("hash", "main"), "hash"), "open-tiles")
-    others = open_tiles.where("component <> main").select("hash", F.col("id").alias("a"), F.col("size").alias("a_size"),
-                                                           F.col("component").alias("a_component"))
-    rest = others.join(open_tiles, "hash").where(
-        (F.col("a_component") != F.col("component")) & _similar_size(F.col("a_size"), F.col("size"))
-        & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))
-    ).select("a", F.col("id").alias("b")).distinct()
-    second = _links(documents, classes, rest, "rest")
-
-    components = connected_components(first.unionAll(second))
+    first = tiles.groupBy("hash", "band").agg(F.min("id").alias("b"))
+    links = _links(documents, classes, _with_heads(tiles, first), "first")
+    others, main = _open_tiles(tiles, links)
+    # Another head for every tile, so that a class meets many members of a large group.
+    second = main.groupBy("hash", "band").agg(F.min_by("id", F.xxhash64("id", "hash")).alias("b"))
+    links = links.unionAll(_links(documents, classes, _with_heads(others, second), "second"))
+
+    others, main = _open_tiles(tiles, links)
+    bits = classes.select("id", *BITMAP)
+    left = others.join(bits, "id").select("hash", *[F.col(c).alias("a_" + c) for c in ("id", "size", "component", *BITMAP)])
+    right = others.unionByName(main).join(bits, "id").withColumn("is_main", F.col("component") == F.col("main"))
+    rest = left.join(right, "hash").where(
+        (F.col("a_component") != F.col("component")) & (F.col("is_main") | (F.col("a_id") < F.col("id"))) & _may_overlap("a_", "")
+    ).select(F.col("a_id").alias("a"), F.col("id").alias("b")).distinct()
+    links = links.unionAll(_links(documents, classes, rest, "last"))
+
+    components = connected_components(links)
     of_class = classes.join(components, "id", "left").select("key_1", "key_2", F.coalesce("component", "id").alias("component"))
-    return signed.select("doc_id", "number", F.col("size").alias("n_shingles"), "key_1", "key_2").join(
-        of_class, ["key_1", "key_2"], "left").select("doc_id", "n_shingles", F.coalesce("component", "number").alias("component_id"))
+    return signed.select("doc_id", "number", "text_key", F.col("size").alias("n_shingles"), "key_1", "key_2").join(
+        of_class, ["key_1", "key_2"], "left").select("doc_id", "n_shingles", F.coalesce("component", "number").alias("component_id"), "number", "text_key")
+
+
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The document with the smallest id of every group of near duplicates, with all its columns.
+
+    Documents without words are groups of their own; of repeated rows one stays.
+    """
+    groups = stored(near_duplicates(documents), "document-groups")
+    further = stored(groups.where("number <> component_id").select("number", "text_key").distinct(), "near-copies")
+    repeated = stored(groups.where("number = component_id").groupBy("number").agg(F.count("*").alias("rows")).where("rows > 1")
+                      .select("number"), "repeated-rows")
+    first = _numbered(documents, F.struct("*").alias("document")).join(further, ["number", "text_key"], "left_anti").select("number", "document")
+    once = first.join(repeated, "number", "left_anti").unionAll(first.join(repeated, "number", "left_semi").dropDuplicates(["number"]))
+    return once.select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every row of ``documents``."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
