@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import os
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -108,6 +109,10 @@ FROM volume_files
 """
 
 
+# What reading a damaged, cut short or absent archive raises.
+DAMAGED = (OSError, EOFError, zlib.error)
+
+
 def _filesystem(uri: str):
     """The filesystem and path of a URI (local paths, ``file:``, HDFS or object stores)."""
     if uri.startswith("file:"):
@@ -140,7 +145,7 @@ def _existing_digest(uri: str):
     try:
         packed = _read_bytes(uri)
         return hashlib.sha1(gzip.decompress(packed)).hexdigest(), len(packed)
-    except (FileNotFoundError, OSError, EOFError):
+    except DAMAGED:
         return None, None
 
 
@@ -187,8 +192,22 @@ def write_archives(files: DataFrame, keep_matching: bool = False) -> DataFrame:
     return files.mapInArrow(lambda it: _archive_batches(it, keep_matching), schema)
 
 
-def extract_one(archive: str, target: str, expected_sha1: str | None):
-    """Gunzip ``archive`` to ``target``; return the extracted size and SHA-1, or (None, None).
+def unpack(archive: str) -> tuple[str, bytes | None]:
+    """The state of an archive ('read', 'damaged' or 'missing') and the bytes inside a readable one."""
+    try:
+        packed = _read_bytes(archive)
+    except FileNotFoundError:
+        return "missing", None
+    except OSError:
+        return "damaged", None
+    try:
+        return "read", gzip.decompress(packed)
+    except DAMAGED:
+        return "damaged", None
+
+
+def extract_one(archive: str, target: str, expected_sha1: str | None) -> tuple[str, int | None, str | None]:
+    """Gunzip ``archive`` to ``target``; return the archive's state and the extracted size and SHA-1.
 
     A target already holding bytes with the expected SHA-1 is kept as it is, so a resumed
     extraction redoes only files that are absent or were left partial.
@@ -197,20 +216,35 @@ def extract_one(archive: str, target: str, expected_sha1: str | None):
         try:
             present = _read_bytes(target)
             if hashlib.sha1(present).hexdigest() == expected_sha1:
-                return len(present), expected_sha1
-        except (FileNotFoundError, OSError):
+                return "read", len(present), expected_sha1
+        except OSError:
             pass
-    try:
-        raw = gzip.decompress(_read_bytes(archive))
-    except (FileNotFoundError, OSError, EOFError):
-        return None, None
+    state, raw = unpack(archive)
+    if raw is None:
+        return state, None, None
     _atomic_write(target, raw)
-    return len(raw), hashlib.sha1(raw).hexdigest()
+    return state, len(raw), hashlib.sha1(raw).hexdigest()
+
+
+def attach_file(source: str, target: str, sha1: str) -> bool:
+    """Put the bytes of ``source`` at ``target`` if they have the digest; true if the target then has them."""
+    for path in (target, source):
+        try:
+            raw = _read_bytes(path)
+        except OSError:
+            continue
+        if hashlib.sha1(raw).hexdigest() == sha1:
+            if path == source:
+                _atomic_write(target, raw)
+            return True
+    return False
 
 
-def copy_file(source: str, target: str) -> int:
-    """Copy bytes from ``source`` to ``target`` through a temporary name."""
-    return _atomic_write(target, _read_bytes(source))
+def write_if_absent(target: str, text: str) -> None:
+    """Write ``text`` to ``target`` unless a file is there."""
+    fs, path = _filesystem(target)
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        _atomic_write(target, text.encode())
 
 
 def write_partial(target: str, archive: str, fraction: float = 0.5) -> None:
@@ -277,10 +311,7 @@ SELECT cluster, path, storage, db, "table", name, increment, size FROM scanned
 """
 
 
-def digest_archive(archive: str):
-    """Length and SHA-1 of the bytes inside a gzip archive, or (None, None) when absent or unreadable."""
-    try:
-        raw = gzip.decompress(_read_bytes(archive))
-    except (FileNotFoundError, OSError, EOFError):
-        return None, None
-    return len(raw), hashlib.sha1(raw).hexdigest()
+def digest_archive(archive: str) -> tuple[str, int | None, str | None]:
+    """The state of a gzip archive, and length and SHA-1 of the bytes inside a readable one."""
+    state, raw = unpack(archive)
+    return (state, None, None) if raw is None else (state, len(raw), hashlib.sha1(raw).hexdigest())

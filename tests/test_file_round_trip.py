@@ -9,6 +9,7 @@ import os
 
 
 from builders import write_tables
+from snapvault.operators import files
 from snapvault.operators.manifests import Repository
 from snapvault.plans import backup
 from snapvault.plans import restore as file_restore
@@ -191,3 +192,63 @@ def test_rerun_keeps_matching_archives(spark, tmp_path):
     assert sorted(glob.glob(f"{repo}/{C}/**/*.gz", recursive=True)) == archives
     assert {a: os.stat(a).st_mtime_ns for a in archives} == stamps
     assert not glob.glob(f"{repo}/{C}/**/.*.tmp", recursive=True)
+
+
+def restorable(spark, tmp_path):
+    """A repository with one full snapshot of readable files, and the volumes."""
+    folder = write_tables(spark, str(tmp_path / "tables"), **tables_for({p: c for p, c in FILES.items() if c is not None}))
+    repo = str(tmp_path / "repo")
+    run(spark, folder, repo, "20260101_000000F")
+    return repo, Inputs(spark, folder).storage_volumes
+
+
+def contents(root):
+    return {os.path.join(d, f): open(os.path.join(d, f), "rb").read() for d, _, names in os.walk(root) for f in names}
+
+
+def test_restores_can_be_repeated_anywhere(spark, tmp_path):
+    repo, volumes = restorable(spark, tmp_path)
+    staging, roots = str(tmp_path / "staging"), [str(tmp_path / "live1"), str(tmp_path / "live2")]
+    for root in roots:
+        rows = file_restore.run_restore(spark, repo, volumes, staging, root).rows.collect()
+        assert {r.outcome for r in rows} == {"restored"} and all(os.path.exists(root + r.target) for r in rows)
+    first, second = ({p.removeprefix(root): c for p, c in contents(root).items()} for root in roots)
+    assert first == second and any(p.endswith("/metadata/db2/events.sql") for p in first)
+
+    # Files lost or changed after a restore come back with the next one.
+    os.remove(roots[0] + rows[0].target)
+    with open(roots[0] + rows[1].target, "wb") as fh:
+        fh.write(b"changed")
+    again = file_restore.run_restore(spark, repo, volumes, staging, roots[0]).rows.collect()
+    assert {r.outcome for r in again} == {"restored"}
+    assert {p.removeprefix(roots[0]): c for p, c in contents(roots[0]).items()} == first
+
+
+def test_two_partition_patterns_in_turn(spark, tmp_path):
+    repo, volumes = restorable(spark, tmp_path)
+    live = str(tmp_path / "live")
+    seen = set()
+    for pattern in ("2026%", "%"):
+        rows = file_restore.run_restore(spark, repo, volumes, str(tmp_path / "staging"), live, partition_pattern=pattern).rows.collect()
+        assert rows and {r.outcome for r in rows} == {"restored"} and all(os.path.exists(live + r.target) for r in rows)
+        seen.add(len(rows))
+    assert len(seen) == 2
+
+
+def test_damaged_archives_spare_the_other_tables(spark, tmp_path):
+    repo, volumes = restorable(spark, tmp_path)
+    folder = f"{repo}/{C}/20260101_000000F/data/db1/raw%20import/all_1_1_0"
+    with open(f"{folder}/data.bin.gz", "rb") as fh:
+        packed = fh.read()
+    damaged = [packed[:i] + bytes([packed[i] ^ 0xFF]) + packed[i + 1 :] for i in range(10, len(packed), 3)] + [packed[:-9], packed[:12], b""]
+    for n, data in enumerate(damaged):
+        with open(f"{folder}/data.bin.gz", "wb") as fh:
+            fh.write(data)
+        assert files.digest_archive(f"{folder}/data.bin.gz")[0] in ("damaged", "read")
+        assert files.extract_one(f"{folder}/data.bin.gz", str(tmp_path / f"out{n}"), None)[2] != hashlib.sha1(b"first file").hexdigest()
+    with open(f"{folder}/data.bin.gz", "wb") as fh:
+        fh.write(damaged[1])
+    status = {r.name: r.status for r in file_restore.verify_archives(spark, repo, volumes).collect()}
+    assert status.pop("all_1_1_0/data.bin") == "mismatch" and set(status.values()) == {"ok"}
+    out = file_restore.run_restore(spark, repo, volumes, str(tmp_path / "staging"), str(tmp_path / "live")).rows.collect()
+    assert {(r.db, r.outcome) for r in out} == {("db1", "failed"), ("db2", "restored")}
