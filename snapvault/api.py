@@ -70,7 +70,7 @@ def backup(spark: SparkSession, folder: str, repo: str, kind: str = "full", name
     selection = live.select_for_backup(inputs.parts_catalog, object_filter)
     unknown = selection.where(F.col("status") == "unknown")
     if object_filter is not None and unknown.limit(1).count():
-        names = [f"{r.cluster}:{r.db}.{r.table or '*'}" for r in unknown.limit(20).collect()]
+        names = [f"{r.cluster}:{r.db}.{r.table or '*'}" for r in unknown.collect()]
         raise BackupError(f"object filter names match nothing: {', '.join(names)}")
     entries, readable = repo_io.chain_frames(spark, repo)
     runs = file_backup.same_name_runs(inputs.volume_files, name, db, table, pattern)

@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 LANE = "decimal(38,0)"
 
 
-def field_text(name: str, dtype: T.DataType) -> Column:
-    """Lossless text of one column for hashing."""
-    c = F.col(name)
+def field_text(c: Column, dtype: T.DataType) -> Column:
+    """Lossless text of one value for hashing; nested values hold their encoded parts, maps sorted."""
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.BooleanType)):
@@ -35,13 +34,20 @@ def field_text(name: str, dtype: T.DataType) -> Column:
         return F.lower(F.hex(c))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return c.cast("string")
-    # Nested values: JSON text keeps every element and its position.
-    return F.to_json(c)
-
-
-def encoded_field(name: str, dtype: T.DataType) -> Column:
-    text = field_text(name, dtype)
-    return F.when(F.col(name).isNull(), F.lit("N")).otherwise(
+    if isinstance(dtype, T.ArrayType):
+        return F.array_join(F.transform(c, lambda x: encoded_field(x, dtype.elementType)), "")
+    if isinstance(dtype, T.StructType):
+        return F.concat(F.lit(""), *[encoded_field(c[f.name], f.dataType) for f in dtype.fields])
+    if isinstance(dtype, T.MapType):
+        pairs = F.transform(F.map_entries(c), lambda e: F.concat(
+            encoded_field(e["key"], dtype.keyType), encoded_field(e["value"], dtype.valueType)))
+        return F.array_join(F.array_sort(pairs), "")
+    return c.cast("string")
+
+
+def encoded_field(c: Column, dtype: T.DataType) -> Column:
+    text = field_text(c, dtype)
+    return F.when(c.isNull(), F.lit("N")).otherwise(
         F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
     )
 
@@ -50,7 +56,7 @@ def row_text(schema: T.StructType, columns: list[str] | None = None) -> Column:
     """All fields of a row, encoded and concatenated in schema order."""
     names = columns or [f.name for f in schema.fields]
     types = {f.name: f.dataType for f in schema.fields}
-    return F.concat(*[encoded_field(n, types[n]) for n in names])
+    return F.concat(*[encoded_field(F.col(n), types[n]) for n in names])
 
 
 def with_row_hash(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

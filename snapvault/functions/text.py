@@ -56,11 +56,18 @@ BYTE_UNITS = ["KiB", "MiB", "GiB", "TiB"]
 
 
 def bytes_text(size: Column) -> Column:
-    """'N B' below 1024, else size / 1024^k with one decimal (half to even) and a binary unit."""
+    """'N B' below 1024, else size / 1024^k with one decimal (half to even) and a binary unit.
+
+    Tenths are rounded once, in whole numbers.
+    """
     s = size.cast("decimal(38,0)")
+    tenfold = (size.cast("decimal(20,0)") * 10).cast("decimal(38,0)")
     expr = F.concat(size.cast("string"), F.lit(" B"))
     for k, unit in enumerate(BYTE_UNITS, start=1):
-        scaled = F.bround(s / F.lit(1024 ** k).cast("decimal(38,0)"), 1)
+        rest = (tenfold % F.lit(1024 ** k)).cast("long")
+        tenths = ((tenfold - rest) / F.lit(1024 ** k)).cast("long")
+        up = (2 * rest > 1024 ** k) | ((2 * rest == 1024 ** k) & (tenths % 2 == 1))
+        scaled = (tenths + up.cast("long")).cast("decimal(20,0)") / 10
         expr = F.when(
             s >= F.lit(1024 ** k),
             F.concat(scaled.cast("decimal(38,1)").cast("string"), F.lit(" " + unit)),

@@ -16,7 +16,7 @@ from snapvault.functions.text import like
 
 def partition_text(df: DataFrame, column: str) -> Column:
     """The text of a partition value as written in manifests (dates as yyyy-MM-dd)."""
-    return field_text(column, df.schema[column].dataType)
+    return field_text(F.col(column), df.schema[column].dataType)
 
 
 def partition_aggregates(df: DataFrame, partition_by: str, columns: list[str] | None = None) -> DataFrame:

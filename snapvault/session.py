@@ -2,12 +2,13 @@
 
 Every job in the library reads its inputs through :func:`read_table` and writes
 intermediate results only under :func:`work_dir`, a folder below the cluster's
-``spark.checkpoint.dir``.  Nothing is written to a machine-local temporary
-folder unless the session names none, which only happens in local tests.
+``spark.checkpoint.dir``.  Only a session with a local master may do without that
+setting; it gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -32,7 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # Only a local session without configuration reaches this branch.
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="snapvault-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -71,7 +71,7 @@ def test_snapshot_incremental_and_restore(spark, tmp_path):
 def test_restore_fails_on_tampered_partition(spark, tmp_path):
     repo = str(tmp_path / "repo")
     ts.snapshot_table(spark, spark.createDataFrame(rows(), SCHEMA), repo, "20260101_000000F")
-    tampered = spark.createDataFrame([("zz", dt.date(2026, 1, 3), 9, "x")], SCHEMA).withColumn(ts.HELPER, F.lit("2026-01-03"))
+    tampered = spark.createDataFrame([("zz", dt.date(2026, 1, 3), 9, "x")], SCHEMA).withColumn(ts.HELPER, ts.folder_key(F.lit("2026-01-03")))
     tampered.write.mode("append").partitionBy(ts.HELPER).parquet(ts.data_path(repo, "20260101_000000F"))
     with pytest.raises(ts.SnapshotError):
         ts.restore_table(spark, repo, "20260101_000000F")
@@ -129,3 +129,39 @@ def test_schema_change_stores_every_partition(spark, tmp_path):
     restored = ts.restore_table(spark, repo, "20260102_000000I")
     assert restored.columns == widened.columns
     assert restored.exceptAll(widened).count() == 0 and widened.exceptAll(restored).count() == 0
+
+
+def test_any_partition_value_survives(spark, tmp_path):
+    values = ["", None, "007", "a/b", "null", "=", "1970-01-01", "é %"]
+    schema = "part string, n int"
+    rows = spark.createDataFrame([(v, i) for i, v in enumerate(values) for _ in range(2)], schema)
+    repo = str(tmp_path / "repo")
+    ts.snapshot_table(spark, rows, repo, "20260101_000000F", "part")
+    changed = rows.withColumn("n", F.when(F.col("part").isNull() | (F.col("part") == ""), 99).otherwise(F.col("n")))
+    entries = ts.snapshot_table(spark, changed, repo, "20260102_000000I", "part").collect()
+    assert {r.partition for r in entries if r.reference is None} == {"", None} and len(entries) == len(values)
+    for name, source in (("20260101_000000F", rows), ("20260102_000000I", changed)):
+        back = ts.restore_table(spark, repo, name)
+        assert back.exceptAll(source).count() == source.exceptAll(back).count() == 0
+
+
+def test_digests_see_all_of_nested_values(spark):
+    from snapvault.operators.tables import table_digest
+
+    def digest(sql):
+        return table_digest(spark.sql(sql)).first().sha1
+
+    at = "SELECT array(timestamp'2026-01-01 00:00:00.00000{}') AS t"
+    assert digest(at.format(1)) != digest(at.format(2))
+    assert digest("SELECT map('a', 1, 'b', 2) AS m") == digest("SELECT map('b', 2, 'a', 1) AS m")
+    assert digest("SELECT array('a', 'b') AS m") != digest("SELECT array('ab') AS m")
+    assert digest("SELECT array(cast(null AS string)) AS m") != digest("SELECT array('') AS m")
+    assert digest("SELECT named_struct('x', interval 1 day) AS i") != digest("SELECT named_struct('x', interval 2 day) AS i")
+
+
+def test_sizes_are_rounded_once(spark):
+    from snapvault.functions.text import bytes_text
+
+    sizes = {1_342_177_281: "1.3 GiB", 1_342_177_280: "1.2 GiB", 1023: "1023 B", 1024: "1.0 KiB", 1_048_575: "1024.0 KiB", 2**63 - 1: "8388608.0 TiB"}
+    rows = spark.createDataFrame([(s,) for s in sizes], "s long").select("s", bytes_text(F.col("s")).alias("t")).collect()
+    assert {r.s: r.t for r in rows} == sizes
