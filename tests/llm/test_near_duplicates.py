@@ -36,7 +36,7 @@ def brute_force(rows):
 
 def found(spark, rows):
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
-    return sorted(tuple(r) for r in near_duplicates.near_duplicates(docs).collect())
+    return sorted(tuple(r)[:3] for r in near_duplicates.near_duplicates(docs).collect())
 
 
 def test_groups_of_edited_copies(spark):
@@ -69,7 +69,7 @@ def test_missing_ids_repeats_and_empty_tables(spark):
     text = " ".join(f"x{i}" for i in range(40))
     rows = [(None, text), (5, text), (5, text), (None, "alone here"), (9, None)]
     docs = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows], SCHEMA).withColumn("size", F.lit("x"))
-    out = [tuple(r) for r in near_duplicates.near_duplicates(docs).collect()]
+    out = [tuple(r)[:3] for r in near_duplicates.near_duplicates(docs).collect()]
     assert sorted(out, key=str)[:3] == [(5, 36, 5), (5, 36, 5), (9, 0, 9)]
     assert (None, 36, 5) in out and [r for r in out if r[1] == 1][0][2] > 2**62
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
