@@ -6,9 +6,8 @@ bitmap signatures bound the overlap from above, and the few pairs that pass are
 exactly on sorted arrays.
 
 A tile may hold a large part of the corpus, so its pairs are not listed.  First every class
-is compared with the tile's smallest id only, and those not linked to the tile's main
-component with one more member of it; then what is still outside is compared with all classes
-of other components.  Links within a component need no comparison,
+is compared with the tile's smallest id only; then classes outside the tile's main component
+are compared with those of other components.  Links within a component need no comparison,
 so the components are those of all links.
 
 N-grams of passages that many documents share would fill tiles with documents that have
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from snapvault.llm.components import connected_components
 from snapvault.llm.storage import stored
 from snapvault.llm.text import mix, slices, words
-from snapvault.session import read_table
+from snapvault.session import bounded_broadcast, read_table
 
 NGRAM = 5
 SKETCH = 24
@@ -163,11 +162,11 @@ def _tiles(documents: DataFrame, classes: DataFrame) -> DataFrame:
         return hashes.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("hash")
 
     seen = stored(count(smallest), "frequent-smallest")
-    whole = _numbered(documents).join(heavy(seen), "number").select("number", "key_1", "text").mapInArrow(_sets, "id long, ngrams array<long>")
+    whole = _numbered(documents).join(bounded_broadcast(heavy(seen)), "number").select("number", "key_1", "text").mapInArrow(_sets, "id long, ngrams array<long>")
     often = stored(count(whole.select(F.explode("ngrams").alias("hash"))).unionAll(seen).distinct(), "frequent-hashes")
     rare_first = spark.sparkContext.broadcast(np.sort(np.asarray(often.toArrow()["hash"]).view(np.uint64)))
     crowded = heavy(often)
-    longer = _numbered(documents).join(crowded, "number").select("number", "size", "key_1", "text").mapInArrow(
+    longer = _numbered(documents).join(bounded_broadcast(crowded), "number").select("number", "size", "key_1", "text").mapInArrow(
         _long_keys(rare_first), "id long, size long, keys array<long>").select("id", "size", F.explode("keys").alias("hash")).distinct()
     keys = smallest.select("id", "size", "hash").join(often, "hash", "left_anti").join(
         crowded.select(F.col("number").alias("id")), "id", "left_anti").select("id", "size", "hash").unionAll(longer)
@@ -203,7 +202,7 @@ def _links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, purpose:
         _may_overlap("a_", "b_") & shared).select("a", "b"), purpose + "-candidates")
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id").select(
         F.col("id").alias("number"), "key_1"), purpose + "-wanted")
-    sets = _numbered(documents).join(wanted, "number").select("number", "key_1", "text").mapInArrow(
+    sets = _numbered(documents).join(bounded_broadcast(wanted), "number").select("number", "key_1", "text").mapInArrow(
         _sets, "id long, ngrams array<long>").groupBy("id").agg(F.first("ngrams").alias("ngrams"))
     both = near.join(sets.select(F.col("id").alias("a"), F.col("ngrams").alias("a_ngrams")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("ngrams").alias("b_ngrams")), "b")
@@ -241,11 +240,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     tiles = _tiles(documents, classes)
     first = tiles.groupBy("hash", "band").agg(F.min("id").alias("b"))
     links = _links(documents, classes, _with_heads(tiles, first), "first")
-    others, main = _open_tiles(tiles, links)
-    # Another head for every tile, so that a class meets many members of a large group.
-    second = main.groupBy("hash", "band").agg(F.min_by("id", F.xxhash64("id", "hash")).alias("b"))
-    links = links.unionAll(_links(documents, classes, _with_heads(others, second), "second"))
-
     others, main = _open_tiles(tiles, links)
     bits = classes.select("id", *BITMAP)
     left = others.join(bits, "id").select("hash", *[F.col(c).alias("a_" + c) for c in ("id", "size", "component", *BITMAP)])
