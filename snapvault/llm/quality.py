@@ -61,6 +61,13 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))))
 
 
+def _line_mark(line: Column) -> Column:
+    """The smallest hash of two words in a row: lines that differ in a word mostly share it, different lines hardly ever."""
+    pairs = lambda w: F.array_min(F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - 2, F.lit(0))),
+                                              lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1))))
+    return let(words_of(F.lower(line)), pairs)
+
+
 def _source_key() -> Column:
     return F.xxhash64("source", F.col("source").isNull())
 
@@ -77,7 +84,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         let(lines, lambda found: F.struct(
             F.transform(found, lambda line: F.xxhash64(line)).alias("exact"),
             F.array_distinct(F.transform(found, lambda line: F.struct(
-                _line_key(line).alias("line"), F.length(without(line, SPACE)).alias("chars")))).alias("shared"),
+                _line_key(line).alias("line"), F.length(without(line, SPACE)).alias("chars"), _line_mark(line).alias("mark")))).alias("shared"),
         )).alias("lines"),
     )
     n_words, repeated = F.col("words.n"), F.col("words.repeated")
@@ -90,29 +97,45 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(statistics: DataFrame, min_documents: int, min_share: float) -> DataFrame:
-    """``source_key`` and ``line`` of lines that too many different documents of a source share.
+def shared_lines(statistics: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+    """``source_key`` and ``line`` of lines that many different texts of a source hold."""
+    by_text = statistics.select("source_key", "text_key", F.explode("lines").alias("x")).groupBy(
+        "source_key", "x.line", "x.mark", "text_key").agg(F.lit(1))
+    counted = by_text.groupBy("source_key", "line", "mark").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents)
+    sources = statistics.groupBy("source_key").agg(F.count("*").alias("documents"))
+    return counted.join(sources, "source_key").where(F.col("texts") >= min_share * F.col("documents")).select("source_key", "line", "mark")
+
+
+def texts_with_shared_lines(statistics: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per text: its ``shared`` lines, and a ``context`` that stands for what it says besides them.
 
-    Equal texts count as one document.  So do near copies: they share their other lines too,
-    so at least half of a line's documents must differ in their smallest other line.
+    The context is the smallest mark among the text's own lines, and null if it has none.  An
+    edited copy of a shared line mostly has that line's mark and is no line of its own.
     """
-    two = F.slice(F.sort_array(F.transform("lines", lambda x: x["line"])), 1, 2)
-    lines = statistics.select("source_key", "text_key", two.alias("least"), F.explode("lines.line").alias("line")).select(
-        "source_key", "text_key", "line",
-        F.when(F.get("least", F.lit(0)) == F.col("line"), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0))).alias("other"),
-    )
-    by_text = lines.groupBy("source_key", "line", "other", "text_key").agg(F.lit(1))
-    by_context = by_text.groupBy("source_key", "line", "other").agg(F.count("*").alias("texts"))
-    counted = by_context.groupBy("source_key", "line").agg(F.sum("texts").alias("texts"), F.count("other").alias("contexts"))
-    sources = statistics.groupBy("source_key").agg(F.count("*").alias("documents"))
+    lines = statistics.select("source_key", "text_key", F.explode("lines").alias("x")).select("source_key", "text_key", "x.*")
+    marks = shared.select("source_key", "mark").distinct().withColumn("known", F.lit(True))
     return (
-        counted.where((F.col("texts") >= min_documents) & (2 * F.col("contexts") >= F.col("texts")))
-        .join(sources, "source_key")
-        .where(F.col("texts") >= min_share * F.col("documents"))
-        .select("source_key", "line")
+        lines.join(shared.select("source_key", "line", F.lit(True).alias("is_shared")), ["source_key", "line"], "left")
+        .join(marks, ["source_key", "mark"], "left")
+        .groupBy("source_key", "text_key")
+        .agg(F.min(F.when(F.col("known").isNull(), F.col("mark"))).alias("context"),
+             F.collect_set(F.when(F.col("is_shared"), F.struct("line", "chars"))).alias("shared"))
+        .where(F.size("shared") > 0)
     )
 
 
+def frequent_lines(texts: DataFrame) -> DataFrame:
+    """``source_key`` and ``line`` of the shared lines that stand in different contexts.
+
+    Near copies of one text share their lines too, but also what else they say; so at least
+    half of a line's texts must differ in their context.
+    """
+    by_context = texts.select("source_key", "context", F.explode("shared.line").alias("line")).groupBy(
+        "source_key", "line", "context").agg(F.count("*").alias("texts"))
+    counted = by_context.groupBy("source_key", "line").agg(F.sum("texts").alias("texts"), F.count("context").alias("contexts"))
+    return counted.where(2 * F.col("contexts") >= F.col("texts")).select("source_key", "line")
+
+
 def judge_quality(documents: DataFrame, min_documents: int = 10, min_share: float = 0.01, min_left: float = 0.3) -> DataFrame:
     """Statistics and verdict of every document, with the keys of lines removed from it.
 
@@ -123,10 +146,12 @@ def judge_quality(documents: DataFrame, min_documents: int = 10, min_share: floa
     source form one source of their own; repeated rows stay repeated.
     """
     statistics = stored(text_statistics(documents), "quality-statistics")
-    frequent = stored(frequent_lines(statistics, min_documents, min_share), "frequent-lines")
+    shared = stored(shared_lines(statistics, min_documents, min_share), "shared-lines")
+    texts = stored(texts_with_shared_lines(statistics, shared), "texts-with-shared-lines")
+    frequent = stored(frequent_lines(texts), "frequent-lines")
     removed = (
-        statistics.select("source_key", "text_key", F.explode("lines").alias("x"))
-        .select("source_key", "text_key", "x.line", "x.chars").distinct()
+        texts.select("source_key", "text_key", F.explode("shared").alias("x"))
+        .select("source_key", "text_key", "x.line", "x.chars")
         .join(frequent, ["source_key", "line"])
         .groupBy("source_key", "text_key")
         .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))

@@ -71,6 +71,24 @@ def test_kept_documents_lose_only_the_shared_lines(site):
     assert out[3].text == "\n".join(sentence(30 + k) for k in range(6)) and out[3].n_chars == len(out[3].text)
 
 
+@pytest.mark.parametrize("own", [1, 2, 3])
+def test_headers_of_many_lines_go(spark, own):
+    header = [sentence(50_000 + k) for k in range(10)]
+    pages = ["\n".join([*header, *[sentence(10 * i + k) for k in range(own)]]) for i in range(60)]
+    judged = quality.judge_quality(documents(spark, pages)).collect()
+    assert all(len(r.removed_lines or []) == 10 and not r.kept for r in judged)
+
+
+def test_edited_copies_keep_their_lines(spark):
+    words = [sentence(70_000 + k, 20).split() for k in range(12)]
+    copies = []
+    for i in range(60):
+        lines = [list(line) for line in words]
+        lines[i % 12][i * 7 % 20] = f"edit{i}"
+        copies.append("\n".join(map(" ".join, lines)))
+    assert all(r.kept and not r.removed_lines for r in quality.judge_quality(documents(spark, copies)).collect())
+
+
 def test_empty_table_and_clashing_columns(spark, site):
     from pyspark.sql import functions as F
     assert quality.judge_quality(site.limit(0)).count() == 0
