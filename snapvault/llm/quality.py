@@ -19,6 +19,8 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Characters from which on a line is too long to stand in several documents by chance.
+LONG_LINE = 40
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -98,12 +100,17 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def shared_lines(statistics: DataFrame, min_documents: int, min_share: float) -> DataFrame:
-    """``source_key`` and ``line`` of lines that many different texts of a source hold."""
+    """``source_key``, ``line`` and ``mark`` of lines that many different texts of a source hold.
+
+    Short lines repeat by chance, the more so the larger the source, and need ``min_share`` of its documents too.
+    """
     by_text = statistics.select("source_key", "text_key", F.explode("lines").alias("x")).groupBy(
-        "source_key", "x.line", "x.mark", "text_key").agg(F.lit(1))
-    counted = by_text.groupBy("source_key", "line", "mark").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents)
+        "source_key", "x.line", "x.mark", "text_key").agg(F.max("x.chars").alias("chars"))
+    counted = by_text.groupBy("source_key", "line", "mark").agg(F.count("*").alias("texts"), F.max("chars").alias("chars")).where(F.col("texts") >= min_documents)
     sources = statistics.groupBy("source_key").agg(F.count("*").alias("documents"))
-    return counted.join(sources, "source_key").where(F.col("texts") >= min_share * F.col("documents")).select("source_key", "line", "mark")
+    return counted.join(sources, "source_key").where(
+        (F.col("chars") >= LONG_LINE) | (F.col("texts") >= min_share * F.col("documents"))
+    ).select("source_key", "line", "mark")
 
 
 def texts_with_shared_lines(statistics: DataFrame, shared: DataFrame) -> DataFrame:
@@ -139,8 +146,8 @@ def frequent_lines(texts: DataFrame) -> DataFrame:
 def judge_quality(documents: DataFrame, min_documents: int = 10, min_share: float = 0.01, min_left: float = 0.3) -> DataFrame:
     """Statistics and verdict of every document, with the keys of lines removed from it.
 
-    A line is removed from a source where at least ``min_documents`` different documents and
-    ``min_share`` of all its documents hold it.  A document is kept if it passes the basic
+    A line is removed from a source where at least ``min_documents`` different documents hold it,
+    and a line of less than :data:`LONG_LINE` characters only if ``min_share`` of all its documents do.  A document is kept if it passes the basic
     rules (50 words, at most half of them in repeated three-word windows) and keeps at least
     ``min_left`` of its characters.  Null texts count as empty and fail; documents with a null
     source form one source of their own; repeated rows stay repeated.

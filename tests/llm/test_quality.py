@@ -79,6 +79,13 @@ def test_headers_of_many_lines_go(spark, own):
     assert all(len(r.removed_lines or []) == 10 and not r.kept for r in judged)
 
 
+def test_long_lines_go_from_large_sources_too(spark):
+    licence = sentence(60_000, 55)
+    texts = ["\n".join([*[sentence(10 * i + k) for k in range(8)], *[licence, "Read more"] * (i < 12)]) for i in range(1500)]
+    removed = [len(r.removed_lines or []) for r in quality.judge_quality(documents(spark, texts)).collect()]
+    assert sum(removed) == 12 and max(removed) == 1
+
+
 def test_edited_copies_keep_their_lines(spark):
     words = [sentence(70_000 + k, 20).split() for k in range(12)]
     copies = []
