@@ -1,8 +1,9 @@
 """Allow or block web addresses: explicit rules first, then what the link graph says of a host.
 
 Hosts without a rule are judged by two personalised PageRanks over the host graph.
-Trust flows along links from hosts that the rules allow; distrust flows against them, from
-hosts that they block throughout to those that link there.  A host is blocked where distrust outweighs trust.
+Trust flows along links from pages that the rules allow; distrust flows against them, from
+pages that they block to those that link there.  A host is blocked where more distrust than
+trust reaches it from others.
 """
 
 from __future__ import annotations
@@ -50,14 +51,15 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: flo
     """Personalised PageRank for each ``kind`` of seed.
 
     ``edges`` holds ``kind``, ``source``, ``target`` and ``links``; ``seeds`` holds ``kind``,
-    ``host`` and ``weight`` and gets all of the restarts.  Returns ``kind``, ``host``, ``rank``.
+    ``host`` and ``weight`` and gets all of the restarts.  Weights of all kinds share one scale.
+    Returns ``kind``, ``host`` and the ``rank`` that reaches the host over links, without its own restarts.
     """
     spread = edges.groupBy("kind", "source").agg(F.sum("links").alias("all_links"))
     shares = edges.join(spread, ["kind", "source"]).select(
         "kind", "source", "target", (F.col("links") / F.col("all_links")).alias("share")
     ).checkpoint()
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("all_weight"))
-    start = seeds.join(F.broadcast(total), "kind").select(
+    total = seeds.agg(F.sum("weight").alias("all_weight"))
+    start = seeds.crossJoin(F.broadcast(total)).select(
         "kind", "host", (F.col("weight") / F.col("all_weight")).alias("rank")
     ).checkpoint()
     restart = start.withColumn("rank", F.col("rank") * (1 - damping))
@@ -66,7 +68,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: flo
         flow = shares.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"]).select(
             "kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")
         )
-        ranks = restart.unionAll(flow).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = (restart.unionAll(flow) if at < rounds else flow).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if at % 4 == 0:
             ranks = ranks.checkpoint()
     return ranks
@@ -77,8 +79,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, ratio: float = 1.0) -> DataF
 
     ``rules`` holds ``verdict`` (allow or block), ``host`` and ``path``.  A rule covers its host
     and all subdomains where the path of the page starts with its own; the longest wins.
-    Without a rule the page's host is blocked if its distrust is above ``ratio`` times its
-    trust.  A page without an address or host has no links to judge it by and is allowed.
+    Without a rule the page's host is blocked if the distrust that reaches it over links is
+    above ``ratio`` times the trust.  A page without an address or host has no links to judge it by and is allowed.
     """
     checkpoint_root(pages.sparkSession)
     pages = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
@@ -101,13 +103,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, ratio: float = 1.0) -> DataF
         first["rule_verdict"].alias("rule_verdict"),
     ), "ruled-pages")
     known = ruled.where("host <> ''").groupBy("host").agg(
-        F.count("*").alias("weight"),
         F.count_if(F.col("rule_verdict") == "allow").alias("allowed"),
         F.count_if(F.col("rule_verdict") == "block").alias("blocked"),
     )
-    # A host whose pages the rules judge differently, or only in part block, says nothing of its neighbours.
-    kind = F.when(F.expr("allowed > 0 AND blocked = 0"), "trust").when(F.col("blocked") == F.col("weight"), "distrust")
-    seeds = known.select(kind.alias("kind"), "host", "weight").where("kind IS NOT NULL")
+    seeds = known.select("host", F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "weight")).where(
+        "weight > 0")
     links = host_links(pages).checkpoint()
     edges = links.select(F.lit("trust").alias("kind"), "source", "target", "links").unionAll(
         links.select(F.lit("distrust"), "target", "source", "links")

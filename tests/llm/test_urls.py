@@ -43,3 +43,13 @@ def test_links_carry_trust_and_distrust(judge):
     ])
     assert [out[i][3] for i in range(8)] == ["allow", "allow", "allow", "block", "block", "allow", "block", "allow"]
     assert judge([]) == {}
+
+
+def test_partly_blocked_hosts_count_by_their_pages(judge):
+    link = lambda host: f'<a href="http://{host}/">t</a>'
+    out = judge([
+        *[("http://shop.net/es/", "")] * 3, ("http://shop.net/de/", link("sold.io")), ("http://fan.io/", link("shop.net")),
+        *[("http://www.example.com/en/", link("cited.io"))] * 3, ("http://www.example.com/", ""), ("http://m.example.com/en/", ""),
+        ("http://cited.io/", link("m.example.com") + link("www.example.com") * 3), ("http://sold.io/", ""),
+    ])
+    assert [out[i][3] for i in (3, 4, 10, 11)] == ["allow", "block", "allow", "allow"]
