@@ -4,12 +4,14 @@ Every element of a page gets a density: characters outside links per tag.  The e
 whose children have the largest sum of densities holds the article; the selection then
 climbs towards the body for as long as a parent is still denser than the whole body.
 Parts that are never the article (menus, adverts, forms, reader comments and so on, known
-by tag, role or class name) count towards the body's density only.
+by tag, role or class name) count towards the body's density only.  A name or a form does not
+exclude an element around the article or around most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -35,7 +37,7 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 CONTAINERS = frozenset("ul ol dl table article section main div body html aside nav header footer form blockquote".split())
 # Elements that never hold the article.
 OUTSIDE = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas"
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas"
     " audio video dialog menu".split()
 )
 # Words in a class, id or role that mark such parts.
@@ -46,16 +48,19 @@ OUTSIDE_NAMES = frozenset(
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Those of them that mark comments and other articles, which are often longer than the article.
+COMMENT_NAMES = frozenset("comment comments commentlist disqus related replies".split())
 
 # A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "outside", "linked", "last", "chars", "link_chars", "tags", "spot")
+    __slots__ = ("tag", "parent", "children", "outside", "linked", "last", "chars", "link_chars", "tags", "spot", "names")
 
-    def __init__(self, tag: str, parent: _Element | None, spot: int, outside: bool):
+    def __init__(self, tag: str, parent: _Element | None, spot: int, outside: bool, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.spot, self.last = tag, parent, spot, spot
+        self.names = names  # what speaks against the element, unless it holds the article
         self.outside = outside or (parent is not None and parent.outside)
         self.linked = tag == "a" or (parent is not None and parent.linked)
         self.children: list[_Element] = []
@@ -105,9 +110,8 @@ class _Page(HTMLParser):
         parent = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         outside = tag in OUTSIDE or (tag == "header" and not self.open_tags["article"])
-        if names and tag not in ("html", "body", "article", "main"):
-            outside = outside or not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        element = _Element(tag, parent, len(self.elements), outside)
+        found = OUTSIDE_NAMES.intersection(re.split(r"[^a-z]+", names)) if names else frozenset()
+        element = _Element(tag, parent, len(self.elements), outside, found | {"form"} if tag == "form" else found)
         self.elements.append(element)
         parent.children.append(element)
         if tag in VOID:
@@ -152,6 +156,35 @@ def _measure(page: _Page, everything: bool) -> None:
             e.parent.tags += e.tags
 
 
+def _exclude_named(page: _Page, body: _Element) -> None:
+    """Exclude elements by their names, except those around an article or most of the text outside links."""
+    named = [e for e in page.elements if e.names and e.tag not in ("html", "body", "article", "main")]
+    if not named:
+        return
+    _measure(page, everything=False)
+    text = lambda e: e.chars - e.link_chars
+    holds = lambda outer, e: outer.spot <= e.spot <= outer.last
+    articles = [e for e in page.elements if e.tag in ("article", "main") and not e.outside and text(e)
+                and COMMENT_NAMES.isdisjoint(e.names)]
+    # Teasers and comments can be articles too, but short ones.
+    longest = max((text(e) for e in articles if e.tag == "article"), default=0)
+    articles = [e for e in articles if e.tag == "main" or 2 * text(e) >= longest]
+    spots = [a.spot for a in articles]
+    around = lambda e: bisect_left(spots, e.spot) < bisect_left(spots, e.last + 1)
+    excluded = {e.spot for e in named if not e.outside and not (
+        around(e)
+        or 2 * text(e) > text(body) and COMMENT_NAMES.isdisjoint(e.names) and all(holds(a, e) for a in articles)
+    )}
+    left, end = text(body), -1
+    for e in named:
+        if e.spot in excluded and e.spot > end:
+            left, end = left - text(e), e.last
+    if not left:
+        excluded -= {e.spot for e in named if 2 * text(e) > text(body)}
+    for e in page.elements[1:]:
+        e.outside = e.outside or e.parent.outside or e.spot in excluded
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one a line; '' where there is none."""
     page = _Page()
@@ -162,6 +195,7 @@ def main_text(html: str | None) -> str:
     body = next((e for e in page.elements if e.tag == "body"), page.elements[0])
     _measure(page, everything=True)
     threshold = body.density()
+    _exclude_named(page, body)
     _measure(page, everything=False)
     inside = [e for e in page.elements[body.spot : body.last + 1] if not e.outside]
     best = max(inside, key=lambda e: sum(c.density() for c in e.children if not c.outside), default=body)

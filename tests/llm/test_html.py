@@ -24,6 +24,20 @@ def test_main_text(page, text):
     assert html.main_text(page) == text
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=no-sidebar", "div id=search-result", "form action='/'", "div class=has-comments"])
+@pytest.mark.parametrize("inner", ["article", "main", "div", "section"])
+def test_names_do_not_exclude_what_holds_the_article(wrapper, inner):
+    page = (f"<body><div class=menu>{MENU}</div><{wrapper}><{inner}><p>{LONG}</p><p>{LONG}</p></{inner}>"
+            f"<div class=sidebar><p>Other news.</p></div></{wrapper.split()[0]}></body>")
+    assert html.main_text(page) == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_long_comments_stay_outside(article):
+    comments = f"<div class=comments>{f'<article class=comment-body><p>{LONG}</p></article>' * 9}</div>"
+    assert html.main_text(f"<body><div><{article}><p>{LONG}</p></{article}>{comments}</div></body>") == LONG
+
+
 def test_all_rows_come_back(spark):
     rows = [(1, "u", "<p>é b</p>"), (1, "u", "<p>é b</p>"), (None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS text")
