@@ -27,7 +27,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOTABLE = re.compile(r"[0-9@]")
-DIGITS = re.compile(r"[0-9]{2,}")
+# Digits in groups, joined by a space, dot, hyphen or brackets.
+GROUPS = re.compile(r"[0-9]++(?:\)?[\x20.-]?\(?[0-9]++)*+")
+MAX_DIGITS = 24
 EDGES = "\"'`.,;:!?()[]{}<>*#$%&|="
 CONTEXT_CHARS = 80
 
@@ -69,24 +71,36 @@ def base_entities(text: str) -> list[Span]:
 
 
 def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Runs without white space that hold at least 5 digits and touch no known entity."""
-    end, taken = 0, sorted((a, b) for _, a, b in known)
-    for m in DIGITS.finditer(text):
-        if m.start() < end:
-            continue
-        start = m.start()
-        while start > end and not text[start - 1].isspace():
-            start -= 1
-        end = m.end()
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        token = text[start:end]
-        a = start + len(token) - len(token.lstrip(EDGES))
-        b = end - (len(token) - len(token.rstrip(EDGES)))
-        while taken and taken[0][1] <= a:
-            taken.pop(0)
-        if len(_digits(text[a:b])) >= 5 and not (taken and taken[0][0] < b):
-            yield a, b
+    """Words and groups of words that hold at least 5 digits and touch no known entity.
+
+    Digits in groups are one identifier up to :data:`MAX_DIGITS`; longer rows of numbers are
+    taken word by word.
+    """
+    end, at, taken = 0, 0, sorted((a, b) for _, a, b in known)
+    for gap_end, next_start in [*taken, (len(text), len(text))]:
+        for m in GROUPS.finditer(text, at, max(at, gap_end)):
+            parts = [m.span()]
+            if len(_digits(m.group())) > MAX_DIGITS:
+                parts = [(m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"\S+", m.group())]
+            for start, stop in parts:
+                if stop <= end or stop - start < 2:
+                    continue
+                start = max(start, end)
+                while start > end and not text[start - 1].isspace():
+                    start -= 1
+                end = stop
+                while end < len(text) and not text[end].isspace():
+                    end += 1
+                token = text[start:end]
+                a = start + len(token) - len(token.lstrip(EDGES))
+                b = end - (len(token) - len(token.rstrip(EDGES)))
+                if a > start and text[a - 1] == "(" and text.count(")", a, b) > text.count("(", a, b):
+                    a -= 1
+                while taken and taken[0][1] <= a:
+                    taken.pop(0)
+                if len(_digits(text[a:b])) >= 5 and not (taken and taken[0][0] < b):
+                    yield a, b
+        at = max(at, next_start)
 
 
 def contexts(text: str, start: int, end: int) -> list[str]:

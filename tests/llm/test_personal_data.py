@@ -45,6 +45,14 @@ def test_entities_of_random_texts(text):
     assert pii.base_entities(text) == plain(text)
 
 
+def test_digits_in_groups_are_one_candidate():
+    found = lambda text: [text[a:b] for a, b in pii.other_identifiers(text, pii.base_entities(text))]
+    assert found("call 030 12 34 56 now") == ["030 12 34 56"]
+    assert found("call (017) 555-7713, or 555-0142-77.") == ["(017) 555-7713", "555-0142-77"]
+    assert found("id AB-12345 5551234 10.0.0.1 in 2020. 45 left") == ["AB-12345 5551234"]
+    assert found("1234567 " * 9) == ["1234567"] * 9
+
+
 def test_context_finds_identifiers_in_other_formats(spark):
     draw = random.Random(2)
     words = [f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
