@@ -79,12 +79,12 @@ class Words:
         return mix((sums[self.end] - sums[self.start]) * powers(_BASE_INVERSE, n)[self.start]) if n else sums[:0]
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every row; ``lower`` maps A-Z to a-z first."""
+def words(column: pa.Array, lower: bool = False, space: np.ndarray = _IS_SPACE) -> Words:
+    """Find the words of every row; ``lower`` maps A-Z to a-z first, ``space`` tells for each byte if it parts words."""
     data, offsets = raw_bytes(column)
     if lower:
         data = _LOWER[data]
-    solid = ~_IS_SPACE[data]
+    solid = ~space[data]
     head = np.zeros(len(data) + 1, bool)
     head[offsets] = True
     begins = solid & (head[:-1] | ~np.concatenate([[False], solid[:-1]])) if len(data) else solid
