@@ -24,6 +24,7 @@ from snapvault.session import read_table
 
 BUCKETS = 1 << 16  # for trigrams, and as many again for words
 SWITCH_PENALTY = 12.0
+SPANS = "array<struct<lang: string, start: long, end: long>>"
 LETTER = re.compile(r"[^\W\d_]")
 SCRIPTS = ("latin", "greek", "cyrillic", "hebrew", "arabic", "indic and thai", "kana", "han", "hangul", "other")
 # First UTF-8 byte of the letters of each script.
@@ -151,7 +152,7 @@ def best_sequences(scores: np.ndarray, first: np.ndarray, penalty: float = SWITC
             origin[at], moved[at] = top, other > before
             before = np.maximum(before, other)
         last[:m] = before + scores[at]
-    state = last.argmax(axis=1) if k else np.zeros(len(sizes), int)
+    state = last.argmax(axis=1)
     for t in range(longest - 1, -1, -1):
         m = active[t]
         at, now = start[:m] + t, state[:m]
@@ -169,9 +170,9 @@ def _label(model) -> Callable:
                 f = features(part.column("text"))
                 n, row = part.num_rows, f.found.row
                 labels = best_sequences(word_scores(f, known), f.found.first)
-                weight = np.bincount(row * len(names) + labels, f.letters, n * len(names)).reshape(n, len(names)) if names else np.zeros((n, 1))
+                weight = np.bincount(row * len(names) + labels, f.letters, n * len(names)).reshape(n, len(names))
                 best, total = weight.argmax(axis=1), weight.sum(axis=1)
-                some = [bool(names) and t is not None and bool(LETTER.search(t)) for t in part.column("text").to_pylist()]
+                some = [t is not None and bool(LETTER.search(t)) for t in part.column("text").to_pylist()]
                 share = np.where(total > 0, weight.max(axis=1) / np.maximum(total, 1), 0.0)
                 # Offsets in code points: count the bytes that begin one.
                 points = np.concatenate([[0], np.cumsum((f.found.data & 0xC0) != 0x80)])
@@ -198,11 +199,15 @@ def label_languages(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``spans`` (language, start, end in code points) of every document.
 
     The prediction is the language with most letters, the score its share of them.  Texts that
-    are null or have no letter get ``und`` and 0.  Repeated rows stay repeated.
+    are null or have no letter get ``und`` and 0, and so do all where the model knows no
+    language.  Repeated rows stay repeated.
     """
+    if not model.languages:
+        return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.array().cast(SPANS).alias("spans"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _label(shared), "doc_id long, lang_pred string, score double, spans array<struct<lang: string, start: long, end: long>>")
+        _label(shared), f"doc_id long, lang_pred string, score double, spans {SPANS}")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
