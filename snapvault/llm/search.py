@@ -89,7 +89,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     rows, columns = -(-asked // QUERY_BLOCK) or 1, -(-known // CANDIDATE_BLOCK) or 1
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        spot = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(parts)).cast("int")
+        # By content, so that a task that runs again deals its rows alike.
+        spot = F.pmod(F.xxhash64("vec_id", "terms"), F.lit(parts)).cast("int")
         return df.withColumn(own, spot).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     left = dealt(queries.dropDuplicates(["vec_id", "terms"]), "query_block", rows, "block", columns)
