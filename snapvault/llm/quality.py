@@ -75,7 +75,10 @@ def _source_key() -> Column:
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """Per document: the statistics, keys of its source and text, and its distinct lines with their size."""
+    """Per document: the statistics, keys of its source and text, and its distinct lines with their size.
+
+    Where a line stands more than once, ``repeated_lines`` lists all lines.
+    """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: without(line, SPACE) != "")
     measured = documents.select(
@@ -85,17 +88,19 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         let(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeated"))).alias("words"),
         let(lines, lambda found: F.struct(
             F.transform(found, lambda line: F.xxhash64(line)).alias("exact"),
-            F.array_distinct(F.transform(found, lambda line: F.struct(
-                _line_key(line).alias("line"), F.length(without(line, SPACE)).alias("chars"), _line_mark(line).alias("mark")))).alias("shared"),
+            F.transform(found, lambda line: F.struct(
+                _line_key(line).alias("line"), F.length(without(line, SPACE)).alias("chars"), _line_mark(line).alias("mark"))).alias("all"),
         )).alias("lines"),
     )
     n_words, repeated = F.col("words.n"), F.col("words.repeated")
+    measured = measured.withColumn("distinct", F.array_distinct("lines.all"))
     return measured.select(
         "doc_id", "source_key", "text_key", n_words.alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines.exact") - F.size(F.array_distinct("lines.exact"))).cast("long").alias("n_dup_lines"),
         repeated.alias("n_repeat_words"),
         ((n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)).alias("base_failed"),
-        F.col("lines.shared").alias("lines"),
+        F.col("distinct").alias("lines"),
+        F.when(F.size("distinct") < F.size("lines.all"), F.transform("lines.all", lambda x: F.struct(x["line"].alias("line"), x["chars"].alias("chars")))).alias("repeated_lines"),
     )
 
 
@@ -147,9 +152,9 @@ def judge_quality(documents: DataFrame, min_documents: int = 10, min_share: floa
     """Statistics and verdict of every document, with the keys of lines removed from it.
 
     A line is removed from a source where at least ``min_documents`` different documents hold it,
-    and a line of less than :data:`LONG_LINE` characters only if ``min_share`` of all its documents do.  A document is kept if it passes the basic
-    rules (50 words, at most half of them in repeated three-word windows) and keeps at least
-    ``min_left`` of its characters.  Null texts count as empty and fail; documents with a null
+    and a line of less than :data:`LONG_LINE` characters only if ``min_share`` of all its documents do.
+    A document is kept if it passes the basic rules (50 words, at most half of them in repeated
+    three-word windows) and keeps at least ``min_left`` of its characters.  Null texts count as empty and fail; documents with a null
     source form one source of their own; repeated rows stay repeated.
     """
     statistics = stored(text_statistics(documents), "quality-statistics")
@@ -163,10 +168,11 @@ def judge_quality(documents: DataFrame, min_documents: int = 10, min_share: floa
         .groupBy("source_key", "text_key")
         .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines"))
     )
-    left = F.col("word_chars") - F.coalesce("removed_chars", F.lit(0))
+    again = F.aggregate(F.filter("repeated_lines", lambda x: F.array_contains("removed_lines", x["line"])), F.lit(0).cast("long"), lambda a, x: a + x["chars"])
+    left = F.col("word_chars") - F.coalesce(again, "removed_chars", F.lit(0))
     return statistics.drop("lines").join(removed, ["source_key", "text_key"], "left").withColumn(
         "kept", ~F.col("base_failed") & (left >= min_left * F.col("word_chars"))
-    )
+    ).drop("repeated_lines")
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:

@@ -86,6 +86,13 @@ def test_long_lines_go_from_large_sources_too(spark):
     assert sum(removed) == 12 and max(removed) == 1
 
 
+def test_repeated_lines_count_each_time(spark):
+    menu = sentence(80_000, 20)
+    pages = ["\n".join([menu, sentence(10 * i, 20), *[menu] * 3, sentence(10 * i + 1, 10)][: 6 if i < 40 else 2]) for i in range(60)]
+    judged = {r.doc_id: r for r in quality.judge_quality(documents(spark, pages)).collect()}
+    assert all(judged[i].removed_lines for i in judged) and not any(judged[i].kept for i in range(40))
+
+
 def test_edited_copies_keep_their_lines(spark):
     words = [sentence(70_000 + k, 20).split() for k in range(12)]
     copies = []
