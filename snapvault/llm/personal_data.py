@@ -29,7 +29,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOTABLE = re.compile(r"[0-9@]")
 # Digits in groups, joined by a space, dot, hyphen or brackets.
 GROUPS = re.compile(r"[0-9]++(?:\)?[\x20.-]?\(?[0-9]++)*+")
+# The part of a spelled-out address after its first name, as in "jane (at) mail (dot) com".
+SPELLED = re.compile(r"\s?[\[({]\s?at\s?[\])}]\s?[\w-]+(?:\s?[\[({]\s?dot\s?[\])}]\s?[\w-]+|\.[\w-]+)+", re.IGNORECASE)
 MAX_DIGITS = 24
+PHONE_DIGITS = 15
 EDGES = "\"'`.,;:!?()[]{}<>*#$%&|="
 CONTEXT_CHARS = 80
 
@@ -70,18 +73,41 @@ def base_entities(text: str) -> list[Span]:
     return found
 
 
+def _pieces(row: str, at: int) -> Iterator[tuple[int, int]]:
+    """Cut a long row of digit groups into numbers: where its groups repeat in size, else before a 0 or bracket."""
+    groups = [(at + w.start(), at + w.end(), len(_digits(w.group())), w.group()[0] in "0(") for w in re.finditer(r"\S+", row)]
+    sizes = [g[2] for g in groups]
+    for n in range(1, len(groups) // 2 + 1):
+        if 5 <= sum(sizes[:n]) <= PHONE_DIGITS and len(sizes) % n == 0 and sizes == sizes[:n] * (len(sizes) // n):
+            yield from ((groups[i][0], groups[i + n - 1][1]) for i in range(0, len(groups), n))
+            return
+        if sum(sizes[:n]) > PHONE_DIGITS:
+            break
+    start, end, digits = at, at, 0
+    for a, b, size, begins in groups:
+        if digits and (digits + size > PHONE_DIGITS or begins and digits >= 5):
+            yield start, end
+            start, digits = a, 0
+        end, digits = b, digits + size
+    yield start, end
+
+
 def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Words and groups of words that hold at least 5 digits and touch no known entity.
+    """Words and groups of words that hold at least 5 digits, and spelled-out addresses, which touch no known entity.
 
-    Digits in groups are one identifier up to :data:`MAX_DIGITS`; longer rows of numbers are
-    taken word by word.
+    Digits in groups are one identifier up to :data:`MAX_DIGITS`; longer rows are cut into numbers.
     """
     end, at, taken = 0, 0, sorted((a, b) for _, a, b in known)
+    spelled = [m.span() for m in SPELLED.finditer(text)] if "(" in text or "[" in text or "{" in text else []
+    for a, b in spelled:
+        start = a
+        while start and text[start - 1] in LOCAL_PART:
+            start -= 1
+        if start < a and not any(x < b and start < y for x, y in taken):
+            yield start, b
     for gap_end, next_start in [*taken, (len(text), len(text))]:
         for m in GROUPS.finditer(text, at, max(at, gap_end)):
-            parts = [m.span()]
-            if len(_digits(m.group())) > MAX_DIGITS:
-                parts = [(m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"\S+", m.group())]
+            parts = [m.span()] if len(_digits(m.group())) <= MAX_DIGITS else _pieces(m.group(), m.start())
             for start, stop in parts:
                 if stop <= end or stop - start < 2:
                     continue
@@ -105,8 +131,13 @@ def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]
 
 def contexts(text: str, start: int, end: int) -> list[str]:
     """The patterns that an instance supports: one or two words before it, and one after."""
-    before = text[max(0, start - CONTEXT_CHARS) : start].lower().rsplit("\n", 1)[-1].split()
-    after = text[end : end + CONTEXT_CHARS].lower().split("\n", 1)[0].split()
+    first, last = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
+    while first and not text[first - 1].isspace():  # whole words only
+        first -= 1
+    while last < len(text) and not text[last].isspace():
+        last += 1
+    before = text[first:start].lower().rsplit("\n", 1)[-1].split()
+    after = text[end:last].lower().split("\n", 1)[0].split()
     out = [" ".join(before[-n:]) + " _" for n in (1, 2) if len(before) >= n]
     return out + ["_ " + w for w in after[:1] if w.strip(EDGES)]
 

@@ -51,6 +51,13 @@ def test_digits_in_groups_are_one_candidate():
     assert found("call (017) 555-7713, or 555-0142-77.") == ["(017) 555-7713", "555-0142-77"]
     assert found("id AB-12345 5551234 10.0.0.1 in 2020. 45 left") == ["AB-12345 5551234"]
     assert found("1234567 " * 9) == ["1234567"] * 9
+    assert found("ask 030 12 34 56 040 98 76 54 089 11 22 33 now") == ["030 12 34 56", "040 98 76 54", "089 11 22 33"]
+    assert found("ask 030 12 34 56 0171 5550142 089 1234567 now") == ["030 12 34 56", "0171 5550142", "089 1234567"]
+    assert found("write jane (at) mail (dot) com, look at (this)") == ["jane (at) mail (dot) com"]
+
+
+def test_long_neighbours_stay_whole():
+    assert pii.contexts("x" * 200 + " 12345 " + "y" * 200, 201, 206) == ["x" * 200 + " _", "_ " + "y" * 200]
 
 
 def test_context_finds_identifiers_in_other_formats(spark):
@@ -75,5 +82,12 @@ def test_context_finds_identifiers_in_other_formats(spark):
     assert pii.report_personal_data(docs.limit(0)).count() == 0
 
 
+def test_context_finds_spelled_out_addresses(spark):
+    draw = random.Random(3)
+    rows = [f"Write an email to {draw.choice(names)}{i}@example.com soon" for names in [["ann", "bob"]] for i in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate([*rows, "an email to jane (at) mail (dot) com"])], SCHEMA)
+    assert {r.doc_id: r.spans for r in pii.report_personal_data(docs).collect()}[30] == "email:12:36"
+
+
 def test_masks_cover_overlapping_spans():
     assert pii.masked("ab 12 cd", [(0, 3, 5), (3, 4, 7)]) == "ab <EMAIL>d"
