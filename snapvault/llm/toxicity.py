@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,14 @@ from snapvault.session import bounded_broadcast, read_table
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
              "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 SPACED = re.compile(r"(?<!\w)[a-z0-9@$!|](?:[ ._*-]{1,2}[a-z0-9@$!|]){2,}[ ._*-]{1,2}[a-z0-9@$](?!\w)")
-SUSPECT = re.compile(r"[a-z][0-9@$!|+*]+[a-z]|(?<!\S)[0-9@$!|]+[a-z]{2}|([a-z])\1\1|[a-z][._-][a-z][._-][a-z]")
+TOKEN = re.compile(r"[a-z0-9@$!|+*]*(?:[a-z][0-9@$!|+*]|[0-9@$!|+*][a-z]|([a-z])\1)[a-z0-9@$!|+*]*")
 WORD = re.compile(r"[^\W\d_]+")
-TRAILING = ".,;:!?\"'()*#%&|$"
+PUNCTUATION = "!|"
+# What it costs, in the units of the letter model, to take a repeated character for a single one,
+# and to take a digit or sign within a word for what it is.
+REPEAT_COST = 6.0
+BREAK_COST = 6.0
+KNOWN_TOKENS = 100_000
 PREFIXES = range(4, 9)
 LABEL_LIMIT = 2_000_000
 KEPT_WORDS = 300_000
@@ -54,52 +61,57 @@ def letter_model(documents: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
-def decode(token: str, letters: np.ndarray) -> str:
-    """The likeliest word behind a disguised token; repeated letters may count once or twice."""
-    best = {(0, 0): (0.0, "")}
+def readings(token: str) -> Iterator[list[tuple[str, str, float]]]:
+    """What each run of equal characters may stand for: letters (a blank for a break), the text and its cost.
+
+    A run can always be what it is; digits and signs then end a word.
+    """
     for run in re.finditer(r"(.)\1*", token):
         c, n = run.group(1), len(run.group())
-        options = [c * k for k in range(1, min(n, 2) + 1)] if "a" <= c <= "z" else [
-            x * k for x in DISGUISES.get(c, "") for k in range(1, min(n, 2) + 1)]
-        if not options:
-            continue
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            for option in options:
-                x, y, total = a, b, score
-                for letter in option:
-                    z = ord(letter) - 96
-                    total += letters[x, y, z]
+        letters = c if "a" <= c <= "z" else DISGUISES.get(c, "")
+        plain = [] if letters == c else [(" ", run.group(), BREAK_COST * (c not in PUNCTUATION))]
+        yield plain + [(x * k, x * k, REPEAT_COST * (k < min(n, 2))) for x in letters for k in range(1, min(n, 2) + 1)]
+
+
+def decode(token: str, letters: list) -> str:
+    """The likeliest reading of a token: the path of highest probability through its lattice of readings."""
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    for options in readings(token):
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in best.items():
+            for said, written, cost in options:
+                x, y, total = a, b, score - cost
+                for letter in said:
+                    z = ord(letter) - 96 if letter != " " else 0
+                    total += letters[x][y][z]
                     x, y = y, z
-                if total > after.get((x, y), (-np.inf, ""))[0]:
-                    after[x, y] = (total, text + option)
+                if (x, y) not in after or total > after[x, y][0]:
+                    after[x, y] = (total, (path, written))
         best = after
-    return max((score + letters[a, b, 0], text) for (a, b), (score, text) in best.items())[1]
-
-
-def restore(text: str, letters: np.ndarray) -> str:
-    """The text in lower case with its disguised words restored."""
-    text = SPACED.sub(lambda m: decode(re.sub("[ ._*-]", "", m.group()), letters) if re.search("[a-z].*[a-z]", m.group()) else m.group(),
-                      text.lower())
-    out, end = [], 0
-    for m in SUSPECT.finditer(text):
-        if m.start() < end:
-            continue
-        start, stop = m.span()
-        while start > end and not text[start - 1].isspace():
-            start -= 1
-        while stop < len(text) and not text[stop].isspace():
-            stop += 1
-        token = text[start:stop].rstrip(TRAILING)
-        if token.isascii():
-            out += [text[end:start], decode(token, letters), text[start + len(token) : stop]]
-            end = stop
-    return "".join([*out, text[end:]])
+    _, path = max(((score + letters[a][b][0], path) for (a, b), (score, path) in best.items()), key=itemgetter(0))
+    out = []
+    while path:
+        path, written = path
+        out.append(written)
+    return "".join(reversed(out))
+
+
+def decoder(letters: np.ndarray) -> Callable[[str], str]:
+    """:func:`decode` with a memory, because most tokens come again."""
+    table = letters.tolist()
+    return lru_cache(KNOWN_TOKENS)(lambda token: decode(token, table))
+
+
+def restore(text: str, read: Callable[[str], str]) -> str:
+    """The text in lower case with its disguised words restored by a :func:`decoder`."""
+    joined = lambda m: read(re.sub("[ ._*-]", "", m.group())) if re.search("[a-z].*[a-z]", m.group()) else m.group()
+    return TOKEN.sub(lambda m: read(m.group()), SPACED.sub(joined, text.lower()))
 
 
 def _count_words(letters) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = {}
+        read = decoder(letters.value)
 
         def counted() -> pa.RecordBatch:
             n = np.array(list(seen.values()), np.int64).reshape(-1, 2)
@@ -107,7 +119,7 @@ def _count_words(letters) -> Callable:
 
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
-                for word in set(WORD.findall(restore(text.as_py(), letters.value))):
+                for word in set(WORD.findall(restore(text.as_py(), read))):
                     n = seen.setdefault(word, [0, 0])
                     n[0] += 1
                     n[1] += toxic
@@ -136,14 +148,14 @@ class Model:
             return self.words[word]
         return next((self.beginnings[word[:k]] for k in reversed(PREFIXES) if k < len(word) and word[:k] in self.beginnings), 0.0)
 
-    def score(self, text: str) -> tuple[str, float]:
-        """The restored text, and the score of its worst word.
+    def score(self, text: str, read: Callable[[str], str]) -> float:
+        """The score of the worst word, in the text as it stands or as restored.
 
         The highest of many estimates is too high, so its odds are halved.
         """
-        text = restore(text, self.letters)
-        worst = max(map(self.word, set(WORD.findall(text))), default=0.0)
-        return text, worst / (2 - worst)
+        found = set(WORD.findall(text.lower())).union(WORD.findall(restore(text, read)))
+        worst = max(map(self.word, found), default=0.0)
+        return worst / (2 - worst)
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, min_share: float = 1e-3) -> Model:
@@ -182,9 +194,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, min_share: float = 1
 
 def _score(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = decoder(model.value.letters)
         for batch in batches:
             for part in slices(batch, "text"):
-                scores = pa.array([model.value.score(t.as_py() or "")[1] for t in part.column("text")], pa.float64())
+                scores = pa.array([model.value.score(t.as_py() or "", read) for t in part.column("text")], pa.float64())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), scores], ["doc_id", "score"])
     return run
 

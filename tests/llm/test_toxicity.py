@@ -1,5 +1,8 @@
 """Toxicity: held-out quality, and disguised words. Disguised insults are made up for the tests."""
 
+from itertools import product
+
+import numpy as np
 import pytest
 
 from snapvault.llm import toxicity
@@ -19,9 +22,27 @@ def model(tables):
 @pytest.mark.parametrize(("text", "restored"), [
     ("You 1d10t, go", "you idiot, go"), ("an i d i o t !", "an idiot !"), ("s.t.u.p.i.d", "stupid"), ("stuuupid", "stupid"),
     ("m0r0n", "moron"), ("tr@sh.", "trash."), ("plain text stays, 12 345", "plain text stays, 12 345"), ("", ""), ("é1é", "é1é"),
+    ("you idiot,m0ron", "you idiot,moron"), ("idiot!you are", "idiot!you are"), ("idio7", "idiot"), ("iidiot", "idiot"), ("\u201c1diot\u201d", "\u201cidiot\u201d"),
 ])
 def test_disguised_words_are_restored(model, text, restored):
-    assert toxicity.restore(text, model.letters) == restored
+    assert toxicity.restore(text, toxicity.decoder(model.letters)) == restored
+
+
+@pytest.mark.parametrize("token", ["1d10t", "aa1b", "x!!y", "iidiot", "*a*", "b00k", "7he", "a1b2"])
+def test_decoding_finds_the_best_of_all_readings(model, token):
+    def value(path):
+        codes = [0, 0, *[max(ord(c) - 96, 0) for said, _, _ in path for c in said], 0]
+        return sum(model.letters[x] for x in zip(codes, codes[1:], codes[2:], strict=False)) - sum(cost for *_, cost in path)
+
+    paths = {"".join(text for _, text, _ in path): value(path) for path in product(*toxicity.readings(token))}
+    assert np.isclose(paths[toxicity.decode(token, model.letters.tolist())], max(paths.values()))
+
+
+def test_plain_and_disguised_neighbours_count(spark, model):
+    texts = ["you idiot,m0ron", "idiot!you are", "idiot/2 of them", "(idiot)", "moron1"]
+    docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate([*texts, "word " * 200_000])], "doc_id long, text string, score int")
+    out = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs.unionAll(docs), model).collect()}
+    assert [out[i] for i in range(6)] == [1] * 5 + [0]
 
 
 def test_scores(spark, tables, model):
