@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapvault import jobs
 from snapvault.functions.names import NAME_PATTERN, type_of_name
 from snapvault.operators import graph, live, retention, sizes
+from snapvault.operators.restore import choose_restore_point, point_errors
 from snapvault.plans import backup as file_backup
 from snapvault.plans import restore as file_restore
 from snapvault.plans import retention as retention_runs
+from snapvault.session import report_errors
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
 
@@ -32,6 +33,10 @@ class BackupError(RuntimeError):
     """The backup was refused before anything was written."""
 
 
+class RestoreError(RuntimeError):
+    """No cluster has the snapshot to restore; nothing was written."""
+
+
 @dataclass
 class BackupRun:
     name: str
@@ -52,7 +57,7 @@ def snapshot_name(kind: str, at: dt.datetime | None = None) -> str:
 def _check_name(spark: SparkSession, repo: str, name: str) -> None:
     if not re.fullmatch(r"[0-9]{8}_[0-9]{6}[FDIP]", name):
         raise BackupError(f"invalid snapshot name {name!r}")
-    taken = repo_io.committed(spark, repo).where(F.col("snapshot") == name).limit(1).count()
+    taken = repo_io.read_manifest_part(spark, repo, "commits").where(F.col("snapshot") == name).limit(1).count()
     if taken:
         raise BackupError(f"snapshot {name} already exists in {repo}")
 
@@ -95,16 +100,20 @@ def restore(spark: SparkSession, repo: str, storage_volumes: DataFrame, staging:
     ["full", "diff", "incr"]) limits which types may be chosen as the newest snapshot.
     """
     letters = "".join(LETTERS[k] for k in kinds) if kinds else None
+    marked, readable = repo_io.read_manifest_part(spark, repo, "commits"), file_restore.readable_snapshots(spark, repo)
+    if not choose_restore_point(readable, name, letters).limit(1).count():
+        raise RestoreError(f"snapshot {name} is absent or unreadable in {repo}" if name else f"no readable snapshot in {repo}")
+    report_errors(point_errors(readable, marked, name, letters))
     return file_restore.run_restore(spark, repo, storage_volumes, staging, attach_root, name, object_filter,
                                     fallback, strict, partition_pattern, letters)
 
 
 def repository_states(spark: SparkSession, repo: str) -> DataFrame:
-    """One row per committed snapshot of the repository with its type, times and state 'ok'."""
+    """One row per committed snapshot of the repository with its type, times and state ('ok' or 'unreadable')."""
     commits = repo_io.read_manifest_part(spark, repo, "commits")
     return commits.select(
         "cluster", "snapshot", type_of_name("snapshot").alias("type"), "started_at", "stopped_at",
-        F.lit("ok").alias("state"),
+        F.when(F.col("state") == "unreadable", "unreadable").otherwise("ok").alias("state"),
     )
 
 
@@ -128,7 +137,3 @@ def plan_repository_retention(spark: SparkSession, repo: str, keep_full: int, no
     facts = retention.retention_facts(listing, states, closure, entries, now, grace_seconds)
     return retention.plan_retention(facts, keep_full)
 
-
-def info_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The info report over recorded catalog tables (current and legacy manifests)."""
-    return jobs.repository_info(spark, folder)

@@ -17,7 +17,7 @@ from snapvault.functions.names import type_of_name
 from snapvault.plans import backup, table_snapshots
 from snapvault.plans import retention as retention_runs
 from snapvault.sources import legacy
-from snapvault.session import scalar, work_dir
+from snapvault.session import report_errors, scalar, work_dir
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
 from snapvault.streaming import table_snapshots as stream_snapshots
@@ -204,13 +204,12 @@ def checksum_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_files(inputs: Inputs, include_system: bool = False) -> DataFrame:
-    """Scanned files with their content's length and SHA-1 (null when unreadable), in one pass."""
-    scanned = files.scan_files(inputs.volume_files, inputs.storage_volumes, inputs.parts_catalog, keep_content=True)
+    """Scanned files with their content's length and SHA-1 (null when unreadable)."""
+    digests = ("content_size", "content_sha1")
+    scanned = files.scan_files(files.with_digests(inputs.volume_files), inputs.storage_volumes, inputs.parts_catalog, digests)
     if not include_system:
         scanned = scanned.where(F.col("db") != live.SYSTEM_DB)
-    return scanned.select(
-        "*", F.octet_length("content").cast("long").alias("content_size"), F.sha1("content").alias("sha1")
-    ).drop("content")
+    return scanned.withColumnRenamed("content_sha1", "sha1")
 
 
 def part_inventory_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,31 +289,28 @@ NEXT_INCR = "20260701_000000I"
 
 
 def baseline_entries(spark: SparkSession, folder: str, name: str = NEXT_INCR) -> DataFrame:
-    """Holder entries a new diff or incremental snapshot may reuse."""
+    """Holder entries a new diff or incremental snapshot may reuse; clusters without a full are reported."""
     repo = _repo(spark, folder)
+    report_errors(chain.chain_errors(repo.readable, repo.inputs.repo_snapshots, name))
     return chain.baseline_entries(repo.entries, repo.readable, name)
 
 
-def _dedup(repo: Repository, name: str) -> DataFrame:
-    current = current_files(repo.inputs)
-    missing = chain.clusters_without_full(repo.readable, current, name)
-    current = current.join(missing, "cluster", "left_anti")
-    return chain.dedup_against_chain(current, chain.baseline_entries(repo.entries, repo.readable, name))
-
-
 def dedup_against_chain(spark: SparkSession, folder: str, name: str = NEXT_INCR) -> DataFrame:
     """Current files matched against the chain: reference, size and stored size."""
-    return _dedup(_repo(spark, folder), name)
+    repo = _repo(spark, folder)
+    return chain.dedup_against_chain(current_files(repo.inputs), chain.baseline_entries(repo.entries, repo.readable, name))
 
 
 def incremental_preview_files(spark: SparkSession, folder: str, name: str = NEXT_INCR) -> DataFrame:
-    """What the next incremental snapshot would store and reuse, per table."""
-    return chain.incremental_preview(_dedup(_repo(spark, folder), name))
+    """What the next incremental snapshot would store and reuse, per table; nothing for clusters without a full."""
+    fulls = chain.clusters_with_full(_repo(spark, folder).readable, name)
+    return chain.incremental_preview(dedup_against_chain(spark, folder, name).join(fulls, "cluster", "left_semi"))
 
 
 def restore_point(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
-    """Entries of the snapshot each cluster would restore."""
+    """Entries of the snapshot each cluster would restore; clusters that cannot restore are reported."""
     repo = _repo(spark, folder)
+    report_errors(restore.point_errors(repo.readable, repo.inputs.repo_snapshots, name))
     return restore.restore_point(repo.entries, repo.readable, name)
 
 
@@ -377,10 +373,12 @@ def backup_files(spark: SparkSession, folder: str, repo: str, name: str, db: str
     if name[-1] == "P" and (db is None or table is None or pattern is None):
         raise ValueError("a partition snapshot needs exactly one database, table and pattern")
     runs = backup.same_name_runs(r.inputs.volume_files, name, db, table, pattern)
-    return backup.run_backup(
+    result = backup.run_backup(
         spark, repo, runs, r.inputs.volume_files, r.inputs.storage_volumes, r.inputs.parts_catalog,
         r.inputs.snapshot_tables, r.entries, r.readable, keep_matching,
     )
+    report_errors(result.errors)
+    return result
 
 
 def backup_full_files(spark: SparkSession, folder: str, repo: str | None = None, name: str = NEXT_FULL) -> DataFrame:
@@ -411,7 +409,10 @@ def backup_partition_files(spark: SparkSession, folder: str, repo: str | None =
 
 
 def resume_interrupted_backup(spark: SparkSession, folder: str, repo: str | None = None) -> DataFrame:
-    """Finish each cluster's stopped backup run under its original name."""
+    """Finish each cluster's stopped backup run under its original name.
+
+    Archives that the stopped run left in ``repo`` stay where they hold the files' bytes.
+    """
     r = _repo(spark, folder)
     repo = repo or work_dir(spark, "repository")
     runs = backup.stopped_runs(r.listing, r.inputs.snapshot_tables)
@@ -419,6 +420,7 @@ def resume_interrupted_backup(spark: SparkSession, folder: str, repo: str | None
         spark, repo, runs, r.inputs.volume_files, r.inputs.storage_volumes, r.inputs.parts_catalog,
         r.inputs.snapshot_tables, r.entries, r.readable, keep_matching=True,
     )
+    report_errors(result.errors)
     return result.entries.select(*BACKUP_COLUMNS)
 
 
@@ -427,19 +429,9 @@ def archive_files(spark: SparkSession, folder: str, repo: str | None = None, nam
     inputs = Inputs(spark, folder)
     repo = repo or work_dir(spark, "repository")
     runs = backup.same_name_runs(inputs.volume_files, name)
-    candidates = backup.files_to_back_up(inputs.volume_files, inputs.storage_volumes, inputs.parts_catalog, runs)
-    target = repo_io.archive_path(repo, F.col("cluster"), F.col("snapshot"), repo_io.escape_dir(F.col("db")),
-                                  repo_io.escape_dir(F.col("table")), F.col("name"))
-    with backup.small_arrow_batches(spark):
-        done = files.write_archives(
-            candidates.withColumn("target", target).withColumn("store", F.lit(True))
-        ).checkpoint(eager=True)
-    failed = F.col("outcome") == "failed"
-    return done.select(
-        "cluster", "db", "table", "name",
-        F.when(~failed, F.col("content_size")).alias("size"), F.col("bsize"),
-        F.when(~failed, F.col("content_sha1")).alias("sha1"), "outcome",
-    )
+    candidates = backup.files_to_back_up(inputs.volume_files, inputs.storage_volumes, inputs.parts_catalog, runs, digests=False)
+    return backup.store(spark, candidates, inputs.volume_files, repo).select(
+        "cluster", "db", "table", "name", F.col("stored_size").alias("size"), "bsize", F.col("stored_sha1").alias("sha1"), "outcome")
 
 
 # --- table mode ----------------------------------------------------------------------------

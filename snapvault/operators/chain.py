@@ -34,10 +34,15 @@ def chain_snapshots(readable: DataFrame, name: str) -> DataFrame:
     return fulls.select("cluster", F.col("full").alias("snapshot")).unionByName(later)
 
 
-def clusters_without_full(readable: DataFrame, clusters: DataFrame, name: str) -> DataFrame:
-    """Clusters for which a diff or incremental ``name`` has no readable full to build on."""
-    fulls = readable.where((F.col("snapshot") < name) & (letter("snapshot") == "F")).select("cluster").distinct()
-    return clusters.select("cluster").distinct().join(fulls, "cluster", "left_anti")
+def clusters_with_full(readable: DataFrame, name: str) -> DataFrame:
+    """Clusters that have a readable full for a diff or incremental ``name`` to build on."""
+    return readable.where((F.col("snapshot") < name) & (letter("snapshot") == "F")).select("cluster").distinct()
+
+
+def chain_errors(readable: DataFrame, clusters: DataFrame, name: str) -> DataFrame:
+    """(cluster, error) of the clusters that have none."""
+    return clusters.select("cluster").distinct().join(clusters_with_full(readable, name), "cluster", "left_anti").select(
+        "cluster", F.lit(f"no readable full snapshot before {name}").alias("error"))
 
 
 def baseline_entries(entries: DataFrame, readable: DataFrame, name: str) -> DataFrame:
@@ -126,18 +131,22 @@ def runs_without_full(readable: DataFrame, runs: DataFrame) -> DataFrame:
     return r.join(fulls, "cluster", "left_anti")
 
 
-def dedup_against_chain_sql(name: str) -> str:
-    """Reference query for dedup_against_chain over the scanned files (DuckDB dialect)."""
+def dedup_against_chain_sql(name: str, only_chained: bool = False) -> str:
+    """Reference query for dedup_against_chain over the scanned files (DuckDB dialect).
+
+    ``only_chained`` leaves out clusters without a readable full.
+    """
     base = baseline_entries_sql(name).strip()
     assert base.startswith("WITH ")
     holders_cte = base[len("WITH "):].rsplit("SELECT cluster, snapshot, db", 1)[0].rstrip().rstrip(",")
-    return "WITH " + SCANNED_FILES_SQL + "," + holders_cte + """,
+    chained = " AND cluster IN (SELECT cluster FROM f)" if only_chained else ""
+    return "WITH " + SCANNED_FILES_SQL + "," + holders_cte + f""",
 b AS (SELECT cluster, snapshot, db, "table", name, size, bsize, sha1 FROM e
       WHERE reference IS NULL AND sha1 IS NOT NULL AND (cluster, snapshot) IN (SELECT cluster, snapshot FROM c)),
 o AS (SELECT cluster, db, "table", name, sha1, min(snapshot) AS reference,
              arg_min(size, snapshot) AS hsize, arg_min(bsize, snapshot) AS hbsize FROM b GROUP BY ALL),
 cur AS (SELECT cluster, db, "table", name, sha1(content) AS sha1, octet_length(content) AS content_size FROM scanned
-        WHERE db <> 'system' AND cluster IN (SELECT cluster FROM f))
+        WHERE db <> 'system'{chained})
 SELECT cur.cluster, cur.db, cur."table", cur.name, cur.sha1, o.reference,
        CASE WHEN o.reference IS NOT NULL THEN o.hsize ELSE cur.content_size END::BIGINT AS size, o.hbsize::BIGINT AS bsize
 FROM cur LEFT JOIN o USING (cluster, db, "table", name, sha1)
@@ -145,7 +154,7 @@ FROM cur LEFT JOIN o USING (cluster, db, "table", name, sha1)
 
 
 def incremental_preview_sql(name: str) -> str:
-    return "WITH d AS (" + dedup_against_chain_sql(name) + """)
+    return "WITH d AS (" + dedup_against_chain_sql(name, only_chained=True) + """)
 SELECT cluster, db, "table", count(*)::BIGINT AS files,
        count(*) FILTER (WHERE reference IS NULL)::BIGINT AS stored_files,
        count(*) FILTER (WHERE reference IS NOT NULL)::BIGINT AS reused_files,

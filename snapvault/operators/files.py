@@ -1,26 +1,21 @@
 """File-mode operators: find frozen table files, checksum them, archive and extract them.
 
 Paths are split with regular expressions in the JVM; SHA-1 and byte lengths of
-file contents use Spark's built-in ``sha1`` and ``octet_length``.  Only
-compression and filesystem writes run in Python, inside ``mapInArrow`` tasks
-that stream one file at a time.
+contents held in a table use Spark's built-in ``sha1`` and ``octet_length``.  Files on
+disk, and all archives, are read and written piece by piece inside ``mapInArrow`` tasks.
 """
 
 from __future__ import annotations
 
 import gzip
-import hashlib
-import os
-import uuid
-import zlib
 
 import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapvault.functions.text import percent_decode
 from snapvault.session import bounded_broadcast
+from snapvault.sources import storage
 
 # <n>/store/<3 chars>/<uuid>/<rest> or <n>/data/<db_dir>/<table_dir>/<rest>, rest having two or more segments.
 SHADOW_PATTERN = r"^([0-9]+)/(?:store/([^/]{3})/([^/]+)|data/([^/]+)/([^/]+))/([^/]+(?:/[^/]+)+)$"
@@ -51,7 +46,8 @@ def _resolve(files: DataFrame, roots: DataFrame, tables: DataFrame, cols: list[s
         *cols,
         F.get(parts, 0).try_cast("long").alias("increment"), F.get(parts, 1).alias("layout"),
         F.get(parts, 2).alias("first"), F.get(parts, 3).alias("second"), F.get(parts, 4).alias("name"),
-    ).withColumn("uuid", F.when(F.col("layout") == "store", F.col("second")))
+    # Files in the other layout have no uuid; a key of their own keeps them from meeting in one task.
+    ).withColumn("uuid", F.when(F.col("layout") == "store", F.col("second")).otherwise(F.col("path")))
     return parsed.join(tables, ["cluster", "uuid"], "left").select(
         *cols, "name", "increment",
         F.when(F.col("layout") == "data", percent_decode(F.col("first"))).otherwise(F.col("uuid_db")).alias("db"),
@@ -60,46 +56,63 @@ def _resolve(files: DataFrame, roots: DataFrame, tables: DataFrame, cols: list[s
 
 
 def scan_files(volume_files: DataFrame, storage_volumes: DataFrame, parts_catalog: DataFrame,
-               keep_content: bool = False) -> DataFrame:
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Every frozen table file on a known volume, from the newest freeze of each table.
 
-    Returns cluster, path, storage, db, table, name, increment, size (plus content on request).
+    Returns cluster, path, storage, db, table, name, increment, size and the columns in ``keep``.
     Paths are checked with one regular expression and cut with one ``split``: both layouts
     have four segments (number, store or data, two folder names) before the file's name.
     Store-layout files find their table through a left join on the folder's UUID, so all
-    files flow through one branch.  The newest freeze per table is a small aggregate over
-    the metadata columns alone, joined back, so file contents are read once.
+    files flow through one branch.  File contents take no part in any of this.
     """
     roots = bounded_broadcast(volume_roots(storage_volumes))
     tables = uuid_tables(parts_catalog).select(
         "cluster", F.col("segment").alias("uuid"), F.col("db").alias("uuid_db"), F.col("table").alias("uuid_table")
     )
     meta = ["cluster", "path", "storage", "size"]
-    cols = meta + (["content"] if keep_content else [])
+    cols = [*meta, *keep]
     resolved = _resolve(volume_files.select(*cols).distinct(), roots, tables, cols)
     newest = _resolve(volume_files.select(*meta).distinct(), roots, tables, meta).groupBy("cluster", "db", "table").agg(
         F.max("increment").alias("increment")
     )
     return resolved.join(newest, ["cluster", "db", "table", "increment"], "left_semi").select(
-        "cluster", "path", "storage", "db", "table", "name", "increment", F.col("size").cast("long").alias("size"),
-        *(["content"] if keep_content else []),
+        "cluster", "path", "storage", "db", "table", "name", "increment", F.col("size").cast("long").alias("size"), *keep
     )
 
 
+def _digest_batches(batches):
+    for batch in batches:
+        seen = []
+        for location in batch.column("location").to_pylist():
+            try:
+                seen.append(storage.digest(storage.chunks(location)))
+            except OSError:
+                seen.append((None, None))
+        sizes, digests = zip(*seen, strict=True) if seen else ((), ())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
+                                         [*batch.schema.names, "content_size", "content_sha1"])
+
+
+def with_digests(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by its length and SHA-1, or add those of the file at ``location``; null if unreadable."""
+    if "content" in files.columns:
+        return files.select(*[c for c in files.columns if c != "content"], F.octet_length("content").cast("long").alias("content_size"),
+                            F.sha1("content").alias("content_sha1"))
+    return files.mapInArrow(_digest_batches, f"{_ddl(files)}, `content_size` bigint, `content_sha1` string")
+
+
+def _ddl(df: DataFrame, *without: str) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name not in without)
+
+
 def checksum_files(volume_files: DataFrame) -> DataFrame:
     """Byte length and SHA-1 of every file's content; unreadable files have nulls.
 
-    Rows with the same cluster and path are copies, so exact repeats are dropped with a
-    hash aggregate before hashing.
+    Contents are hashed where they are read; only their digests are compared to drop repeated rows.
     """
-    files = volume_files.select("cluster", "path", "content").distinct()
-    readable = F.col("content").isNotNull()
-    return files.select(
-        "cluster", "path",
-        F.octet_length("content").cast("long").alias("size"),
-        F.sha1("content").alias("sha1"),
-        readable.alias("readable"),
-    )
+    return with_digests(volume_files.select("cluster", "path", "content")).distinct().select(
+        "cluster", "path", F.col("content_size").alias("size"), F.col("content_sha1").alias("sha1"),
+        F.col("content_sha1").isNotNull().alias("readable"))
 
 
 CHECKSUM_FILES_SQL = """
@@ -109,103 +122,69 @@ FROM volume_files
 """
 
 
-# What reading a damaged, cut short or absent archive raises.
-DAMAGED = (OSError, EOFError, zlib.error)
-
-
-def _filesystem(uri: str):
-    """The filesystem and path of a URI (local paths, ``file:``, HDFS or object stores)."""
-    if uri.startswith("file:"):
-        uri = "/" + uri[len("file:"):].lstrip("/")
-    if "://" in uri:
-        return pafs.FileSystem.from_uri(uri)
-    return pafs.LocalFileSystem(), os.path.abspath(uri)
-
-
-def _atomic_write(uri: str, data: bytes) -> int:
-    """Write bytes under a temporary name next to the target, then move it into place."""
-    fs, path = _filesystem(uri)
-    folder, base = path.rsplit("/", 1)
-    fs.create_dir(folder, recursive=True)
-    tmp = f"{folder}/.{base}.{uuid.uuid4().hex}.tmp"
-    with fs.open_output_stream(tmp, compression=None) as out:
-        out.write(data)
-    fs.move(tmp, path)
-    return fs.get_file_info(path).size
-
-
-def _read_bytes(uri: str) -> bytes:
-    fs, path = _filesystem(uri)
-    with fs.open_input_stream(path, compression=None) as src:
-        return src.read()
+def archived_digest(archive: str) -> tuple[str, int | None, str | None]:
+    """The state of an archive ('read', 'damaged' or 'missing'), and length and SHA-1 of the bytes inside a readable one."""
+    try:
+        return "read", *storage.digest(storage.unpacked(archive))
+    except FileNotFoundError:
+        return "missing", None, None
+    except storage.DamagedArchive:
+        return "damaged", None, None
 
 
-def _existing_digest(uri: str):
-    """SHA-1 of the bytes inside an existing archive and the archive's size, or (None, None)."""
+def _archive_one(data, target: str, kept_sha1: str | None) -> tuple[int | None, str | None, int | None, str]:
+    if kept_sha1 is not None:
+        state, size, sha1 = archived_digest(target)
+        if sha1 == kept_sha1:
+            fs, path = storage.filesystem(target)
+            return size, sha1, fs.get_file_info(path).size, "ok"
     try:
-        packed = _read_bytes(uri)
-        return hashlib.sha1(gzip.decompress(packed)).hexdigest(), len(packed)
-    except DAMAGED:
-        return None, None
+        return *storage.write(target, data, pack=True), "ok"
+    except FileNotFoundError:
+        return None, None, None, "failed"
 
 
 def _archive_batches(batches, keep_matching: bool):
     for batch in batches:
-        contents = batch.column("content").to_pylist()
-        targets = batch.column("target").to_pylist()
-        store = batch.column("store").to_pylist()
-        digests = batch.column("content_sha1").to_pylist()
-        bsizes, outcomes = [], []
-        for content, target, wanted, digest in zip(contents, targets, store, digests):
-            if not wanted:
-                bsizes.append(None)
-                outcomes.append("reused")
-                continue
-            if content is None:
-                bsizes.append(None)
-                outcomes.append("failed")
-                continue
-            kept, bsize = _existing_digest(target) if keep_matching else (None, None)
-            if kept != digest:
-                bsize = _atomic_write(target, gzip.compress(content, mtime=0))
-            bsizes.append(bsize)
-            outcomes.append("ok")
-        table = pa.Table.from_batches([batch]).drop_columns(["content"])
-        table = table.append_column("bsize", pa.array(bsizes, pa.int64()))
-        table = table.append_column("outcome", pa.array(outcomes, pa.string()))
-        yield from table.to_batches()
+        held = "content" in batch.schema.names
+        sources = batch.column("content" if held else "location")
+        digests = batch.column("content_sha1").to_pylist() if keep_matching else [None] * batch.num_rows
+        done = []
+        for source, target, sha1 in zip(sources, batch.column("target").to_pylist(), digests, strict=True):
+            source = source.as_py()
+            if source is None:
+                done.append((None, None, None, "failed"))
+            else:
+                done.append(_archive_one([source] if held else readable_chunks(source), target, sha1))
+        columns = list(zip(*done, strict=True)) if done else [()] * 4
+        types = (pa.int64(), pa.string(), pa.int64(), pa.string())
+        rest = [n for n in batch.schema.names if n != "content"]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(n) for n in rest], *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
+            [*rest, "stored_size", "stored_sha1", "bsize", "outcome"])
+
+
+def readable_chunks(location: str):
+    """The bytes of a source file; a file that cannot be read counts as absent."""
+    try:
+        yield from storage.chunks(location)
+    except OSError as error:
+        raise FileNotFoundError(location) from error
 
 
 def write_archives(files: DataFrame, keep_matching: bool = False) -> DataFrame:
-    """Gzip ``content`` to ``target`` for rows with ``store`` set; other columns pass through.
-
-    Needs ``content``, ``target``, ``store`` and ``content_sha1`` (hex SHA-1 of the content).
-    Adds ``bsize`` (archive length, measured after the archive is complete) and ``outcome``:
-    'ok', 'failed' when the content is null, or 'reused' when nothing was to be stored.
-    Each archive is written under a temporary name and moved into place when complete, so
-    a rerun or a retried task replaces it whole and never exposes a partial file.  With
-    ``keep_matching`` an archive already present whose bytes match is kept as it is.
+    """Gzip ``content``, or the file at ``location``, to ``target``; other columns pass through.
+
+    Adds length and SHA-1 of what was archived (``stored_size``, ``stored_sha1``), ``bsize`` (the
+    archive's length once complete) and ``outcome``: 'ok', or 'failed' when the file cannot be
+    read.  One pass hashes and compresses a file.  A rerun or a retried task replaces an archive
+    whole and never exposes a part of it.  With ``keep_matching`` an archive already present that
+    holds bytes with the SHA-1 ``content_sha1`` is kept as it is.
     """
-    fields = [f for f in files.schema.fields if f.name != "content"]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    schema = f"{ddl}, `bsize` bigint, `outcome` string"
+    schema = f"{_ddl(files, 'content')}, `stored_size` bigint, `stored_sha1` string, `bsize` bigint, `outcome` string"
     return files.mapInArrow(lambda it: _archive_batches(it, keep_matching), schema)
 
 
-def unpack(archive: str) -> tuple[str, bytes | None]:
-    """The state of an archive ('read', 'damaged' or 'missing') and the bytes inside a readable one."""
-    try:
-        packed = _read_bytes(archive)
-    except FileNotFoundError:
-        return "missing", None
-    except OSError:
-        return "damaged", None
-    try:
-        return "read", gzip.decompress(packed)
-    except DAMAGED:
-        return "damaged", None
-
-
 def extract_one(archive: str, target: str, expected_sha1: str | None) -> tuple[str, int | None, str | None]:
     """Gunzip ``archive`` to ``target``; return the archive's state and the extracted size and SHA-1.
 
@@ -214,43 +193,37 @@ def extract_one(archive: str, target: str, expected_sha1: str | None) -> tuple[s
     """
     if expected_sha1 is not None:
         try:
-            present = _read_bytes(target)
-            if hashlib.sha1(present).hexdigest() == expected_sha1:
-                return "read", len(present), expected_sha1
+            size, sha1 = storage.digest(storage.chunks(target))
+            if sha1 == expected_sha1:
+                return "read", size, sha1
         except OSError:
             pass
-    state, raw = unpack(archive)
-    if raw is None:
-        return state, None, None
-    _atomic_write(target, raw)
-    return state, len(raw), hashlib.sha1(raw).hexdigest()
+    try:
+        written = storage.write(target, storage.unpacked(archive))
+        return "read", written.size, written.sha1
+    except FileNotFoundError:
+        return "missing", None, None
+    except storage.DamagedArchive:
+        return "damaged", None, None
 
 
 def attach_file(source: str, target: str, sha1: str) -> bool:
     """Put the bytes of ``source`` at ``target`` if they have the digest; true if the target then has them."""
-    for path in (target, source):
-        try:
-            raw = _read_bytes(path)
-        except OSError:
-            continue
-        if hashlib.sha1(raw).hexdigest() == sha1:
-            if path == source:
-                _atomic_write(target, raw)
+    try:
+        if storage.digest(storage.chunks(target))[1] == sha1:
             return True
-    return False
+    except OSError:
+        pass
+    try:
+        return storage.write(target, readable_chunks(source), expected=sha1).sha1 == sha1
+    except FileNotFoundError:
+        return False
 
 
 def write_if_absent(target: str, text: str) -> None:
     """Write ``text`` to ``target`` unless a file is there."""
-    fs, path = _filesystem(target)
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        _atomic_write(target, text.encode())
-
-
-def write_partial(target: str, archive: str, fraction: float = 0.5) -> None:
-    """Write the first part of an archive's content to ``target``, as an interrupted copy leaves it."""
-    raw = gzip.decompress(_read_bytes(archive))
-    _atomic_write(target, raw[: int(len(raw) * fraction)])
+    if not storage.exists(target):
+        storage.write(target, [text.encode()])
 
 
 def _document_batches(batches, repo: str, names: list[str]):
@@ -265,7 +238,7 @@ def _document_batches(batches, repo: str, names: list[str]):
                 continue
             packed = gzip.compress(document.encode("utf-8"), mtime=0)
             for name in names:
-                _atomic_write(f"{repo.rstrip('/')}/{cluster}/{snapshot}/{name}", packed)
+                storage.write(f"{repo.rstrip('/')}/{cluster}/{snapshot}/{name}", [packed])
             written.append(len(names))
         yield pa.RecordBatch.from_pydict(
             {"cluster": clusters, "snapshot": snapshots, "files": written},
@@ -310,8 +283,3 @@ SCAN_FILES_SQL = "WITH " + SCANNED_FILES_SQL + """
 SELECT cluster, path, storage, db, "table", name, increment, size FROM scanned
 """
 
-
-def digest_archive(archive: str) -> tuple[str, int | None, str | None]:
-    """The state of a gzip archive, and length and SHA-1 of the bytes inside a readable one."""
-    state, raw = unpack(archive)
-    return (state, None, None) if raw is None else (state, len(raw), hashlib.sha1(raw).hexdigest())

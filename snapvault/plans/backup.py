@@ -4,16 +4,16 @@ One call backs up every cluster at once.  ``runs`` names, per cluster, the new
 snapshot and its kind (F, D, I or P; for P also the database, table and LIKE
 pattern).  The steps:
 
-1. scan the newest freeze of every table (system excluded) and attach each
-   file's partition from the parts catalog;
-2. hash contents in the JVM and, for D and I runs, match them against the
-   chain's holders (one shuffle on the file key);
-3. gzip the files that must be stored into the repository (``mapInArrow``);
-   the outcome frame is checkpointed so archives are written exactly once;
+1. hash the files where they are read, scan the newest freeze of every table
+   (system excluded) and attach each file's partition from the parts catalog;
+2. for D and I runs, match the digests against the chain's holders;
+3. fetch the bytes of the files that must be stored, and gzip them into the
+   repository (``mapInArrow``); the outcome frame is checkpointed so archives are
+   written exactly once;
 4. write the entry, table and outcome manifests, then the commit markers.
 
 A cluster whose D or I run has no readable full is left out and reported in the
-returned ``errors`` frame; files that cannot be read are reported with status 16
+returned ``errors`` frame; so is a P run whose table has no file.  Files that cannot be read are reported with status 16
 and make the snapshot ``partial``.
 """
 
@@ -60,27 +60,38 @@ def like_column(value, pattern):
 
 
 def files_to_back_up(volume_files: DataFrame, storage_volumes: DataFrame, parts_catalog: DataFrame,
-                     runs: DataFrame) -> DataFrame:
-    """Scanned non-system files of the runs' clusters, with partition, content, size and SHA-1."""
-    scanned = files.scan_files(volume_files, storage_volumes, parts_catalog, keep_content=True).where(
-        F.col("db") != SYSTEM_DB
-    )
+                     runs: DataFrame, digests: bool = True) -> DataFrame:
+    """Scanned non-system files of the runs' clusters with their partition, but without their bytes.
+
+    ``digests`` adds ``content_size`` and ``content_sha1``.  Of a P run the files of its table are
+    listed; ``selected`` tells which match its pattern.
+    """
+    keep = tuple(c for c in ("location",) if c in volume_files.columns)
+    if digests:
+        volume_files, keep = files.with_digests(volume_files), (*keep, "content_size", "content_sha1")
+    scanned = files.scan_files(volume_files, storage_volumes, parts_catalog, keep).where(F.col("db") != SYSTEM_DB)
     parts = parts_catalog.dropDuplicates(["cluster", "db", "table", "part_name"]).select(
         "cluster", "db", "table", F.col("part_name").alias("part"), "partition"
     )
     located = scanned.withColumn("part", F.substring_index("name", "/", 1)).join(
         parts, ["cluster", "db", "table", "part"], "left"
     ).join(runs, "cluster")
-    part_match = (
-        (F.col("db") == F.col("run_db")) & (F.col("table") == F.col("run_table"))
-        & F.coalesce(like_column("partition", "pattern"), F.lit(False))
-    )
-    selected = located.where((F.col("kind") != "P") | part_match)
-    return selected.select(
-        "cluster", F.col("run").alias("snapshot"), "kind", "db", "table", "name", "partition", "storage",
-        "content", F.octet_length("content").cast("long").alias("content_size"),
-        F.sha1("content").alias("content_sha1"),
-    )
+    whole = F.col("kind") != "P"
+    of_table = (F.col("db") == F.col("run_db")) & (F.col("table") == F.col("run_table"))
+    return located.where(whole | F.coalesce(of_table, F.lit(False))).select(
+        "cluster", F.col("run").alias("snapshot"), "kind", "db", "table", "name", "partition", "storage", "path",
+        (whole | F.coalesce(like_column("partition", "pattern"), F.lit(False))).alias("selected"), *keep)
+
+
+def store(spark: SparkSession, todo: DataFrame, volume_files: DataFrame, repo: str, keep_matching: bool = False) -> DataFrame:
+    """Archive the files in ``todo`` below ``repo``; their bytes join the rows here and are gone after it."""
+    todo = repo_io.with_folder_names(todo)
+    if "content" in volume_files.columns:
+        todo = todo.join(volume_files.select("cluster", "path", "content"), ["cluster", "path"])
+    target = repo_io.archive_path(repo, F.col("cluster"), F.col("snapshot"), F.col("db_dir"), F.col("table_dir"), F.col("name"))
+    with small_arrow_batches(spark):
+        done = files.write_archives(todo.withColumn("target", target), keep_matching).checkpoint(eager=True)
+    return done.dropDuplicates(["cluster", "path"])
 
 
 def plan_backup(candidates: DataFrame, entries: DataFrame, readable: DataFrame, runs: DataFrame) -> DataFrame:
@@ -142,32 +153,31 @@ def run_backup(spark: SparkSession, repo: str, runs: DataFrame, volume_files: Da
     runs = bounded_broadcast(runs.checkpoint(eager=True))
     errors = chain.runs_without_full(readable, runs).withColumn("error", F.lit("no readable full")).checkpoint(eager=True)
     runs = runs.join(errors.select("cluster"), "cluster", "left_anti")
-    candidates = files_to_back_up(volume_files, storage_volumes, parts_catalog, runs)
+    chained = bool(runs.where(F.col("kind").isin("D", "I")).limit(1).count())
+    candidates = files_to_back_up(volume_files, storage_volumes, parts_catalog, runs, chained or keep_matching)
     if selected_tables is not None:
         candidates = candidates.join(selected_tables, ["cluster", "db", "table"], "left_semi")
-    planned = plan_backup(candidates, entries, readable, runs)
-
-    target = repo_io.archive_path(
-        repo, F.col("cluster"), F.col("snapshot"), repo_io.escape_dir(F.col("db")),
-        repo_io.escape_dir(F.col("table")), F.col("name"),
-    )
-    to_archive = planned.withColumn("target", target).withColumn("store", F.col("reference").isNull())
-    with small_arrow_batches(spark):
-        archived = files.write_archives(to_archive, keep_matching).checkpoint(eager=True)
+    planned = plan_backup(candidates, entries, readable, runs) if chained else candidates.withColumns(
+        {"reference": F.lit(None).cast("string"), "holder_bsize": F.lit(None).cast("long")})
+    if "content_sha1" not in planned.columns:
+        planned = planned.withColumns({"content_size": F.lit(None).cast("long"), "content_sha1": F.lit(None).cast("string")})
+    candidates = planned.checkpoint(eager=True)
+    planned = candidates.where("selected")
+    stored = store(spark, planned.where("reference IS NULL"), volume_files, repo, keep_matching)
 
     key = ["cluster", "snapshot", "db", "table", "name"]
-    manifest = archived.where(F.col("outcome").isin("ok", "reused")).select(
-        *key, "partition", "storage", F.col("content_size").alias("size"),
-        F.when(F.col("outcome") == "ok", F.col("bsize")).otherwise(F.col("holder_bsize")).alias("bsize"),
-        F.col("content_sha1").alias("sha1"), "reference",
-    )
+    columns = [*key, "partition", "storage", "size", "bsize", "sha1", "reference", "outcome"]
+    archived = stored.withColumns({"size": F.col("stored_size"), "sha1": F.col("stored_sha1")}).select(*columns).unionByName(
+        planned.where("reference IS NOT NULL").select(
+            *key, "partition", "storage", F.col("content_size").alias("size"), F.col("holder_bsize").alias("bsize"),
+            F.col("content_sha1").alias("sha1"), "reference", F.lit("reused").alias("outcome")))
     failed = F.col("outcome") == "failed"
+    manifest = archived.where(~failed).drop("outcome")
     outcome_rows = archived.select(
         "cluster", "snapshot", F.lit("backup").alias("op"), "db", "table", "name", "storage",
         F.lit(1).alias("attempt"),
         F.when(failed, F.lit(FILE_ERROR)).otherwise(F.lit(0)).alias("status"),
-        F.col("content_size").alias("observed_size"),
-        F.col("content_sha1").alias("observed_sha1"),
+        F.col("size").alias("observed_size"), F.col("sha1").alias("observed_sha1"),
         F.lit(started).cast("timestamp").alias("logged_at"),
         F.when(failed, F.lit("file content could not be read")).alias("message"),
     )
@@ -198,7 +208,7 @@ def run_backup(spark: SparkSession, repo: str, runs: DataFrame, volume_files: Da
         F.bit_or("status").cast("int").alias("mask"),
     )
     empty_parts = runs.where((F.col("kind") == "P")).select("cluster", F.col("run").alias("snapshot")).join(
-        per_run, ["cluster", "snapshot"], "left_anti"
+        candidates, ["cluster", "snapshot"], "left_anti"
     )
     errors = errors.unionByName(
         empty_parts.select("cluster", F.col("snapshot").alias("run"), F.lit("no file of the table").alias("error"))
@@ -261,7 +271,7 @@ SELECT cluster, db, "table", name, "partition", storage, size, sha1, NULL::VARCH
 def chained_backup_sql(name: str) -> str:
     """Reference rows of a diff or incremental file-mode backup named ``name``."""
     return _backup_rows_sql() + f""",
-d AS ({chain.dedup_against_chain_sql(name)})
+d AS ({chain.dedup_against_chain_sql(name, only_chained=True)})
 SELECT cur.cluster, cur.db, cur."table", cur.name, cur."partition", cur.storage, cur.size, cur.sha1, d.reference
 FROM cur JOIN d USING (cluster, db, "table", name, sha1)
 """

@@ -8,6 +8,7 @@ setting; it gets a temporary folder.
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -20,6 +21,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+log = logging.getLogger("snapvault")
+
+
+def report_errors(errors: DataFrame, shown: int = 20) -> None:
+    """Log the (cluster, error) rows of a job that went on without these clusters."""
+    rows = errors.select("cluster", "error").limit(shown + 1).collect()
+    for row in rows[:shown]:
+        log.error("%s: %s", row["cluster"], row["error"])
+    if len(rows) > shown:
+        log.error("more clusters have errors")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

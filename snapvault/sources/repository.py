@@ -92,6 +92,13 @@ def escape_dir(names):
     return names.map(lambda s: None if s is None else percent_escape(s))
 
 
+def with_folder_names(files: DataFrame) -> DataFrame:
+    """Add ``db_dir`` and ``table_dir``, the folder names of each row's database and table, found once a table."""
+    tables = files.select("db", "table").distinct().select(
+        "db", "table", escape_dir(F.col("db")).alias("db_dir"), escape_dir(F.col("table")).alias("table_dir"))
+    return files.join(tables, ["db", "table"])
+
+
 def archive_path(repo: str, cluster, snapshot, db_dir, table_dir, name):
     """Column with the archive location of a file: R/cluster/snapshot/data/db_dir/table_dir/name.gz."""
     return F.concat_ws("/", F.lit(repo.rstrip("/")), cluster, snapshot, F.lit("data"), db_dir, table_dir,
@@ -125,8 +132,9 @@ def read_manifest_part(spark: SparkSession, repo: str, part: str) -> DataFrame:
 
 
 def committed(spark: SparkSession, repo: str) -> DataFrame:
-    """(cluster, snapshot, type, state) of every snapshot with a commit marker."""
-    return read_manifest_part(spark, repo, "commits").select("cluster", "snapshot", "type", "state")
+    """(cluster, snapshot, type, state) of every snapshot with a commit marker whose manifest could be read."""
+    return read_manifest_part(spark, repo, "commits").select("cluster", "snapshot", "type", "state").where(
+        "state IS DISTINCT FROM 'unreadable'")
 
 
 def committed_entries(spark: SparkSession, repo: str) -> DataFrame:

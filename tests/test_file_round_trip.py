@@ -244,7 +244,7 @@ def test_damaged_archives_spare_the_other_tables(spark, tmp_path):
     for n, data in enumerate(damaged):
         with open(f"{folder}/data.bin.gz", "wb") as fh:
             fh.write(data)
-        assert files.digest_archive(f"{folder}/data.bin.gz")[0] in ("damaged", "read")
+        assert files.archived_digest(f"{folder}/data.bin.gz")[0] in ("damaged", "read")
         assert files.extract_one(f"{folder}/data.bin.gz", str(tmp_path / f"out{n}"), None)[2] != hashlib.sha1(b"first file").hexdigest()
     with open(f"{folder}/data.bin.gz", "wb") as fh:
         fh.write(damaged[1])

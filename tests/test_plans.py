@@ -35,6 +35,23 @@ def test_backup_reads_file_contents_once(spark, sf01):
     assert len(with_content) == 1
 
 
+def shuffled_with_content(df) -> int:
+    """How many shuffles of a plan carry a column named content."""
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return len(re.findall(r"\) Exchange[^\n]*\nInput [^\n]*\bcontent#", text))
+
+
+def test_file_contents_cross_one_shuffle_at_most(spark, sf01):
+    repo = Repository(Inputs(spark, sf01))
+    runs = backup.same_name_runs(repo.inputs.volume_files, "20260701_000000I")
+    files = repo.inputs.volume_files
+    candidates = backup.files_to_back_up(files, repo.inputs.storage_volumes, repo.inputs.parts_catalog, runs)
+    spreading = shuffled_with_content(files)
+    assert shuffled_with_content(candidates) <= spreading
+    for job in (jobs.checksum_files, jobs.dedup_against_chain):
+        assert shuffled_with_content(job(spark, sf01)) <= spreading
+
+
 def test_digests_aggregate_partially_in_the_jvm(spark, sf01):
     visits = Inputs(spark, sf01).visits
     for df in (tables.fingerprint_partitions(visits), tables.table_digest(visits)):
