@@ -31,6 +31,7 @@ from snapvault.operators import chain, files
 from snapvault.operators.live import SYSTEM_DB
 from snapvault.session import bounded_broadcast, checkpoint_root
 from snapvault.sources import repository as repo_io
+from snapvault.sources.volumes import shadow_files
 
 FILE_ERROR = 16
 
@@ -233,6 +234,19 @@ def run_backup(spark: SparkSession, repo: str, runs: DataFrame, volume_files: Da
     return BackupResult(entries=written, errors=errors, outcomes=outcomes)
 
 
+def back_up_folders(spark: SparkSession, repo: str, name: str, clusters: DataFrame, storage_volumes: DataFrame,
+                    parts_catalog: DataFrame, snapshot_tables: DataFrame, base: str = "") -> BackupResult:
+    """Take snapshot ``name`` of the frozen files that stand in the clusters' volume folders.
+
+    The folders are walked for files, and each file is read piece by piece, so its size has no
+    limit.  ``base`` is as in :func:`snapvault.sources.volumes.shadow_files`; diff and incremental
+    snapshots build on ``repo``.
+    """
+    found = shadow_files(storage_volumes, clusters, base)
+    entries, readable = repo_io.chain_frames(spark, repo)
+    return run_backup(spark, repo, same_name_runs(clusters, name), found, storage_volumes, parts_catalog, snapshot_tables, entries, readable)
+
+
 def stopped_runs(listing: DataFrame, snapshot_tables: DataFrame) -> DataFrame:
     """Each cluster's newest validly named folder when it is uncommitted and never stopped."""
     newest = listing.groupBy("cluster").agg(F.max("snapshot").alias("snapshot"))
