@@ -16,7 +16,7 @@ from snapvault.operators.manifests import Repository
 from snapvault.functions.names import type_of_name
 from snapvault.plans import backup, table_snapshots
 from snapvault.plans import retention as retention_runs
-from snapvault.sources import legacy
+from snapvault.sources import compacted, legacy
 from snapvault.session import report_errors, scalar, work_dir
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
@@ -250,6 +250,19 @@ def leaf_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return graph.leaf_snapshots(repo.states, repo.edges, repo.all_entries)
 
 
+def chain_depth_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest chain of references per cluster, and the snapshots that need the most holders."""
+    repo = _repo(spark, folder)
+    return graph.chain_depth_report(repo.ok_snapshots, repo.all_entries, repo.edges)
+
+
+def compact_manifests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every snapshot's entries once, normalized and without repeats, and read them back."""
+    target = target or work_dir(spark, "compacted-entries")
+    compacted.write_entries(Inputs(spark, folder).snapshot_entries, target)
+    return compacted.read_entries(spark, target)
+
+
 def holder_fanin(spark: SparkSession, folder: str) -> DataFrame:
     """How much every referenced snapshot is relied upon."""
     repo = _repo(spark, folder)

@@ -15,7 +15,7 @@ import json
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,14 @@ def decode_manifest(content: pd.Series, gzipped: pd.Series) -> pd.Series:
     return pd.Series([_decode_one(c, bool(g)) for c, g in zip(content, gzipped)], dtype=object)
 
 
+def manifest_files(spark: SparkSession, repo: str) -> DataFrame:
+    """The manifest files below ``repo``/cluster/snapshot, as rows for :func:`decoded_documents`."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "backup.json*").load(repo)
+    parts = F.split("path", "/")
+    return found.select(F.element_at(parts, -3).alias("cluster"), F.element_at(parts, -2).alias("snapshot"), F.concat_ws(
+        "/", F.element_at(parts, -2), F.element_at(parts, -1)).alias("path"), "content", F.col("modificationTime").alias("modified_at"))
+
+
 def decoded_documents(v1_manifests: DataFrame) -> DataFrame:
     """One row per (cluster, snapshot) found in legacy files: the chosen document, or null.
 
@@ -167,7 +175,8 @@ def export_documents(snapshots: DataFrame, snapshot_tables: DataFrame, entries:
     """Legacy JSON documents of current-format manifests: one row per (cluster, snapshot).
 
     ``snapshots`` has cluster, snapshot, type, started_at, stopped_at and filter; ``entries``
-    are normalized entry rows.  Every level carries the four size counters.  A snapshot
+    are normalized entry rows.  A ``metadata`` column of the tables (size, bsize and sha1 of the
+    definition's archive) goes into the documents too.  Every level carries the four size counters.  A snapshot
     listing one file name twice with different values gets a null document, since the
     legacy layout cannot hold both.
     """
@@ -187,14 +196,15 @@ def export_documents(snapshots: DataFrame, snapshot_tables: DataFrame, entries:
         F.map_from_entries(F.collect_list(F.struct("name", file_struct))).alias("files"),
         F.array_sort(F.collect_set(F.substring_index("name", "/", 1))).alias("dirs"),
     )
+    more = [c for c in ("metadata",) if c in snapshot_tables.columns]
     described = snapshot_tables.dropDuplicates(["cluster", "snapshot", "db", "table"]).join(
         snapshots.select(*key), key, "left_semi"
-    ).join(conflicts, key, "left_anti").select(*key, "db", "table", "db_dir", "table_dir", "status", "partitions")
+    ).join(conflicts, key, "left_anti").select(*key, "db", "table", "db_dir", "table_dir", "status", "partitions", *more)
     tables = per_table.join(described, [*key, "db", "table"], "full_outer").select(
         *key, "db", "table",
         F.struct(
             *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("size", "bsize", "repo_size", "repo_bsize")],
-            "db_dir", "table_dir", F.col("status").alias("backup_status"),
+            "db_dir", "table_dir", *more, F.col("status").alias("backup_status"),
             F.coalesce("partitions", F.array().cast("array<string>")).alias("partitions"),
             F.coalesce("dirs", F.array().cast("array<string>")).alias("dirs"),
             F.coalesce("files", F.create_map().cast("map<string,struct<size:bigint,bsize:bigint,sha1:string,reference:string,storage:string>>")).alias("files"),
