@@ -28,6 +28,7 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "
              "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 SPACED = re.compile(r"(?<!\w)[a-z0-9@$!|](?:[ ._*-]{1,2}[a-z0-9@$!|]){2,}[ ._*-]{1,2}[a-z0-9@$](?!\w)")
 TOKEN = re.compile(r"[a-z0-9@$!|+*]*(?:[a-z][0-9@$!|+*]|[0-9@$!|+*][a-z]|([a-z])\1)[a-z0-9@$!|+*]*")
+SEVERAL_LETTERS = re.compile("[a-z].*[a-z]")
 WORD = re.compile(r"[^\W\d_]+")
 PUNCTUATION = "!|"
 # What it costs, in the units of the letter model, to take a repeated character for a single one,
@@ -104,7 +105,7 @@ def decoder(letters: np.ndarray) -> Callable[[str], str]:
 
 def restore(text: str, read: Callable[[str], str]) -> str:
     """The text in lower case with its disguised words restored by a :func:`decoder`."""
-    joined = lambda m: read(re.sub("[ ._*-]", "", m.group())) if re.search("[a-z].*[a-z]", m.group()) else m.group()
+    joined = lambda m: read(re.sub("[ ._*-]", "", m.group())) if SEVERAL_LETTERS.search(m.group()) else m.group()
     return TOKEN.sub(lambda m: read(m.group()), SPACED.sub(joined, text.lower()))
 
 
@@ -153,7 +154,12 @@ class Model:
 
         The highest of many estimates is too high, so its odds are halved.
         """
-        found = set(WORD.findall(text.lower())).union(WORD.findall(restore(text, read)))
+        text = text.lower()
+        found = set(WORD.findall(text))
+        tokens = {re.sub("[ ._*-]", "", m.group()) for m in SPACED.finditer(text) if SEVERAL_LETTERS.search(m.group())}.union(
+            m.group() for m in TOKEN.finditer(text))
+        restored = [word for token in tokens if (word := read(token)) != token or token not in found]
+        found.update(WORD.findall(" ".join(restored)))
         worst = max(map(self.word, found), default=0.0)
         return worst / (2 - worst)
 
