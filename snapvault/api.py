@@ -132,8 +132,7 @@ def plan_repository_retention(spark: SparkSession, repo: str, keep_full: int, no
     states = repository_states(spark, repo)
     listing = states.select("cluster", "snapshot", "started_at")
     edges = entries.where(F.col("reference").rlike(NAME_PATTERN)).select("cluster", "snapshot", "reference").distinct()
-    closure = graph.reference_closure(edges)
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    facts = retention.retention_facts(listing, states, closure, entries, now, grace_seconds)
+    facts = retention.retention_facts(listing, states, edges, entries, now, grace_seconds)
     return retention.plan_retention(facts, keep_full)
 

@@ -236,7 +236,7 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 def find_broken_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots that reach an absent or incomplete snapshot through references."""
     repo = _repo(spark, folder)
-    return graph.find_broken_snapshots(repo.listing, repo.states, graph.reference_closure(repo.edges))
+    return graph.find_broken_snapshots(repo.listing, repo.states, repo.edges)
 
 
 def snapshot_dependents(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,8 +276,7 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _retention_facts(repo: Repository, now, grace_seconds: int) -> DataFrame:
-    closure = graph.reference_closure(repo.edges)
-    return retention.retention_facts(repo.listing, repo.states, closure, repo.all_entries, now, grace_seconds)
+    return retention.retention_facts(repo.listing, repo.states, repo.edges, repo.all_entries, now, grace_seconds)
 
 
 def plan_retention(spark: SparkSession, folder: str, keep: int = 10, now=None, grace_seconds: int = 86400) -> DataFrame:
