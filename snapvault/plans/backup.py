@@ -148,6 +148,7 @@ def run_backup(spark: SparkSession, repo: str, runs: DataFrame, volume_files: Da
     ``selected_tables`` (cluster, db, table), when given, limits the backup to those tables.
     """
     checkpoint_root(spark)
+    repo_io.begin_writing(repo)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # One row per cluster: materialize it once and broadcast it behind a row count, so the
     # file rows of a cluster holding most of the data are never shuffled to meet it.

@@ -15,11 +15,12 @@ snapshot is restorable only when its commit marker exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapvault.functions.text import percent_escape
+from snapvault.sources import storage
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("db", T.StringType()),
@@ -82,10 +83,49 @@ COMMIT_SCHEMA = T.StructType([
 PARTS = {"entries": ENTRY_SCHEMA, "tables": TABLE_SCHEMA, "outcomes": OUTCOME_SCHEMA, "commits": COMMIT_SCHEMA}
 
 
+# Characters that Spark writes as %XX in the names of partition folders.
+ESCAPED = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
+
+# Repositories that did not exist before this process wrote to them.
+_made: set[str] = set()
+
+
+def _place(repo: str) -> str:
+    fs, path = storage.filesystem(repo)
+    return f"{fs.type_name}:{path.rstrip('/')}"
+
+
+def begin_writing(repo: str) -> None:
+    """Take note of a repository that this process is about to make; call it before the first write."""
+    if not storage.exists(repo):
+        _made.add(_place(repo))
+
+
+def made_here(repo: str) -> bool:
+    """Whether this process made the repository, and so may delete from it."""
+    return _place(repo) in _made
+
+
 def manifest_path(repo: str, part: str) -> str:
     return f"{repo.rstrip('/')}/_manifest/{part}"
 
 
+def _partition_value(value: Column) -> Column:
+    """A text as it stands in the name of a partition folder."""
+    for character in ESCAPED:
+        value = F.replace(value, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return value
+
+
+def snapshot_folders(repo: str, snapshots: DataFrame) -> DataFrame:
+    """(cluster, snapshot, part, path): the folders of each snapshot, 'archives' and one for every manifest part."""
+    cluster, snapshot = _partition_value(F.col("cluster")), _partition_value(F.col("snapshot"))
+    places = [F.struct(F.lit("archives").alias("part"), F.concat_ws("/", F.lit(repo.rstrip("/")), "cluster", "snapshot").alias("path"))]
+    places += [F.struct(F.lit(part).alias("part"), F.concat(
+        F.lit(manifest_path(repo, part) + "/cluster="), cluster, F.lit("/snapshot="), snapshot).alias("path")) for part in PARTS]
+    return snapshots.select("cluster", "snapshot", F.inline(F.array(*places)))
+
+
 @F.pandas_udf(T.StringType())
 def escape_dir(names):
     """Percent-escape every byte but ASCII letters, digits and '_' (folder names of databases and tables)."""
@@ -107,6 +147,7 @@ def archive_path(repo: str, cluster, snapshot, db_dir, table_dir, name):
 
 def write_manifest_part(df: DataFrame, repo: str, part: str) -> None:
     """Write rows of one manifest part, replacing only the (cluster, snapshot) folders present."""
+    begin_writing(repo)
     schema = PARTS[part]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     # Rebalance on the folder keys: small snapshots share a task and a file, a snapshot
