@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapvault.functions.names import NAME_PATTERN, type_of_name
-from snapvault.operators import graph, live, retention, sizes
+from snapvault.operators import live, retention, sizes
 from snapvault.operators.restore import choose_restore_point, point_errors
 from snapvault.plans import backup as file_backup
 from snapvault.plans import restore as file_restore
 from snapvault.plans import retention as retention_runs
-from snapvault.session import report_errors
+from snapvault.session import checkpoint_root, report_errors
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
 
@@ -127,12 +127,22 @@ def info(spark: SparkSession, repo: str) -> DataFrame:
 
 def plan_repository_retention(spark: SparkSession, repo: str, keep_full: int, now=None,
                               grace_seconds: int = 86400) -> DataFrame:
-    """Retention plan over the repository's own committed snapshots."""
-    entries, _ = repo_io.chain_frames(spark, repo)
-    states = repository_states(spark, repo)
-    listing = states.select("cluster", "snapshot", "started_at")
-    edges = entries.where(F.col("reference").rlike(NAME_PATTERN)).select("cluster", "snapshot", "reference").distinct()
+    """Retention plan over all snapshots of the repository, those that stopped runs left unfinished included.
+
+    Of an unfinished snapshot only the name tells when it began.
+    """
+    checkpoint_root(spark)
+    entries = repo_io.manifest_entries(repo_io.read_manifest_part(spark, repo, "entries"))
+    key = ["cluster", "snapshot"]
+    valid = F.col("snapshot").rlike(NAME_PATTERN)
+    marked = repository_states(spark, repo).select(*key, "type", "started_at", "state")
+    begun = repo_io.begun_snapshots(spark, repo).where(valid).join(marked, key, "left_anti").select(
+        *key, type_of_name("snapshot").alias("type"),
+        F.try_to_timestamp(F.substring("snapshot", 1, 15), F.lit("yyyyMMdd_HHmmss")).alias("started_at"), F.lit("partial").alias("state"))
+    listed = marked.unionByName(begun).checkpoint(eager=True)
+    edges = entries.where(F.col("reference").rlike(NAME_PATTERN)).select(*key, "reference").distinct()
+    gone = edges.select("cluster", F.col("reference").alias("snapshot")).distinct().join(listed, key, "left_anti").select(
+        *key, type_of_name("snapshot").alias("type"), F.lit(None).cast("timestamp").alias("started_at"), F.lit("missing").alias("state"))
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    facts = retention.retention_facts(listing, states, edges, entries, now, grace_seconds)
+    facts = retention.retention_facts(listed.select(*key, "started_at"), listed.unionByName(gone), edges, entries, now, grace_seconds)
     return retention.plan_retention(facts, keep_full)
-

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapvault.functions.text import percent_escape
-from snapvault.sources import storage
+from snapvault.sources import storage, volumes
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("db", T.StringType()),
@@ -184,6 +184,24 @@ def committed_entries(spark: SparkSession, repo: str) -> DataFrame:
     return read_manifest_part(spark, repo, "entries").join(commits, ["cluster", "snapshot"], "left_semi")
 
 
+def manifest_entries(entries: DataFrame) -> DataFrame:
+    """Entry rows of manifests with exact repeats removed."""
+    return entries.select(
+        "cluster", "snapshot", "db", "table", "name", "partition", "storage", "size", "bsize",
+        F.lower("sha1").alias("sha1"), "reference",
+    ).distinct()
+
+
+def begun_snapshots(spark: SparkSession, repo: str) -> DataFrame:
+    """(cluster, snapshot) of all that the repository holds anything of, committed or not."""
+    root = spark.createDataFrame([(repo.rstrip("/"),)], "location string").select(
+        F.lit("").alias("cluster"), F.lit("").alias("storage"), F.lit("").alias("path"), "location")
+    below = volumes.children(volumes.children(root).where("is_folder AND path <> '/_manifest'")).where("is_folder")
+    names = F.split("path", "/")
+    return below.select(names[1].alias("cluster"), names[2].alias("snapshot")).union(
+        read_manifest_part(spark, repo, "tables").select("cluster", "snapshot")).distinct()
+
+
 def chain_frames(spark: SparkSession, repo: str) -> tuple[DataFrame, DataFrame]:
     """(entries, readable) of this repository, in the shape the backup chain expects.
 
@@ -191,10 +209,7 @@ def chain_frames(spark: SparkSession, repo: str) -> tuple[DataFrame, DataFrame]:
     are those with a commit marker.  A marker whose state is 'partial' records files that
     could not be read; the snapshot is still complete for every file it lists.
     """
-    entries = committed_entries(spark, repo).select(
-        "cluster", "snapshot", "db", "table", "name", "partition", "storage", "size", "bsize",
-        F.lower("sha1").alias("sha1"), "reference",
-    ).distinct()
+    entries = manifest_entries(committed_entries(spark, repo))
     readable = committed(spark, repo).select("cluster", "snapshot")
     return entries, readable
 

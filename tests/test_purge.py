@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from snapvault import api
 from snapvault.plans import retention
 from snapvault.sources import repository
 
@@ -57,3 +59,18 @@ def test_a_repository_of_another_run_is_only_listed(spark, tmp_path):
     cleaned = retention.retention_cleanup(spark, repo, plan(spark, ["c1"]), dry_run=False).collect()
     assert not any(r.purged for r in cleaned)
     assert files_below(repo) == before
+
+
+def test_broken_and_unfinished_snapshots_are_planned_too(spark, tmp_path):
+    repo = str(tmp_path / "repo")
+    full, broken, stopped, running = "20260103_000000F", "20260104_000000I", "20260105_000000I", "20260301_110000I"
+    rows = [("db", "t", "a", "all", "default", 1, 5, "aa", None, "c", full), ("db", "t", "a", "all", "default", 1, 5, "aa", OLD, "c", broken),
+            ("db", "t", "b", "all", "default", 1, 7, "bb", None, "c", broken)]
+    repository.write_manifest_part(spark.createDataFrame(rows, repository.ENTRY_SCHEMA), repo, "entries")
+    repository.write_manifest_part(spark.createDataFrame(
+        [(None, "ok", 1, 0, 0, None, None, "c", s) for s in (full, broken)], repository.COMMIT_SCHEMA), repo, "commits")
+    for name in (stopped, running, "notes"):
+        os.makedirs(os.path.join(repo, "c", name, "data"))
+    planned = api.plan_repository_retention(spark, repo, 1, now=dt.datetime(2026, 3, 1, 12)).collect()
+    assert {r.snapshot: (r.action, r.reason, r.freed) for r in planned} == {
+        full: ("keep", "kept", 0), broken: ("delete", "broken", 7), stopped: ("delete", "incomplete", 0), running: ("keep", "kept", 0)}
