@@ -168,6 +168,6 @@ FROM s LEFT JOIN h USING (cluster, snapshot)
 
 
 def quarantine(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a quarantine table at ``path`` (replacing it) and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` to a quarantine table at ``path``, which must not exist yet, and return them as read back."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
