@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from snapvault.session import stored
 
-from snapvault.session import work_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once and read it back.
-
-    Later steps then reuse the rows instead of computing them again, a lost executor costs
-    only its own tasks, and joins see the table's real size.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
