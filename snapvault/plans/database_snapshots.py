@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -27,13 +29,16 @@ from snapvault.functions.names import letter
 from snapvault.functions.text import percent_escape
 from snapvault.operators.tables import finish_digest, partition_text, table_row_diff
 from snapvault.plans.table_snapshots import SnapshotError, definition, folder_key
-from snapvault.session import checkpoint_root
+from snapvault.session import bounded_broadcast, checkpoint_root
 
 HOLDER, PART = "_holder", "_part"
 WHOLE = "tuple()"  # the partition of an unpartitioned table
 # Options of a table that make sense only where it came from.
 SOURCE_OPTIONS = ("location", "path")
 
+# Partitions that a task may write side by side, and the bytes of rows each of its files should have.
+OPEN_PARTITIONS, FILE_BYTES = 64, 16 << 20
+
 MANIFEST = {
     "entries": "table string, partition string, rows bigint, size bigint, sha1 string, reference string, snapshot string",
     "tables": "table string, schema_json string, partition_by string, options map<string,string>, definition_sha1 string, snapshot string",
@@ -88,7 +93,35 @@ def _stored_rows(spark: SparkSession, repo: str, table: str, schema: T.StructTyp
     """A table's rows in the ``wanted`` (holder, part) folders, with those two columns."""
     path = _data_path(repo, table)
     full = T.StructType([*schema.fields, T.StructField(HOLDER, T.StringType()), T.StructField(PART, T.StringType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path).join(wanted.select(HOLDER, PART), [HOLDER, PART], "left_semi")
+    return spark.read.schema(full).option("basePath", path).parquet(path).join(
+        bounded_broadcast(wanted.select(HOLDER, PART)), [HOLDER, PART], "left_semi")
+
+
+@contextmanager
+def _open_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write up to OPEN_PARTITIONS partitions side by side, instead of sorting their rows first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _store(rows: DataFrame, own: DataFrame, path: str) -> None:
+    """Write the rows of the partitions in ``own``.
+
+    Few and large partitions are written by the tasks that read them.  Rows of others are first
+    brought together by partition, as every task would leave a small file in each.
+    """
+    spark = rows.sparkSession
+    rows = rows.join(bounded_broadcast(own.select(PART)), PART, "left_semi")
+    parts, size = own.agg(F.count("*"), F.sum("size")).first()
+    direct = parts <= OPEN_PARTITIONS and size >= parts * spark.sparkContext.defaultParallelism * FILE_BYTES
+    with _open_partitions(spark):
+        (rows if direct else rows.hint("rebalance", PART)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            HOLDER, PART).parquet(path)
 
 
 def _differing(expected: DataFrame, observed: DataFrame) -> list[str]:
@@ -140,8 +173,7 @@ def snapshot_database(spark: SparkSession, tables: dict[str, Table], repo: str,
     for t in sorted(r["table"] for r in new.select("table").distinct().collect()):
         rows, column = tables[t].rows, tables[t].partition_by
         own = new.where(F.col("table") == t)
-        rows.withColumns({HOLDER: F.lit(name), PART: folder_key(_partition(rows, column))}).join(own.select(PART), PART, "left_semi").hint(
-            "rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(HOLDER, PART).parquet(_data_path(repo, t))
+        _store(rows.withColumns({HOLDER: F.lit(name), PART: folder_key(_partition(rows, column))}), own, _data_path(repo, t))
         written.append(_fingerprints(t, _stored_rows(spark, repo, t, rows.schema, own).drop(HOLDER, PART), column))
     if written and (wrong := _differing(new, _union(written))):
         raise SnapshotError(f"stored rows of {', '.join(wrong)} differ from their source; {name} is not committed")

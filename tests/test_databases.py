@@ -58,3 +58,13 @@ def test_a_failing_table_commits_nothing(spark, tmp_path, tables):
         ds.restore_database(spark, repo, FULL, "restored_three")
     with pytest.raises(ds.SnapshotError, match="no committed full"):
         ds.snapshot_database(spark, tables, repo, NEXT)
+
+
+def test_large_partitions_are_stored_by_the_tasks_that_read_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ds, "FILE_BYTES", 0)
+    rows = spark.range(0, 90, numPartitions=3).selectExpr("id", "CAST(id % 2 AS string) AS p")
+    repo = str(tmp_path / "repo")
+    ds.snapshot_database(spark, {"t": ds.Table(rows, "p")}, repo, FULL)
+    assert [len(glob.glob(f"{repo}/data/t/*/_part=*{v}/*.parquet")) for v in "01"] == [3, 3]
+    assert ds.restore_database(spark, repo, FULL, "restored_four", location=str(tmp_path / "db")) == {"t": "restored"}
+    assert sorted(spark.table("restored_four.t").collect()) == sorted(rows.collect())
