@@ -14,6 +14,10 @@ from snapvault.functions.digest import digest_aggregates, digest_of, field_text,
 from snapvault.functions.text import like
 
 
+# Buckets that two versions of a table are compared by, before their rows are.
+DIFF_BUCKETS = 1 << 16
+
+
 def partition_text(df: DataFrame, column: str) -> Column:
     """The text of a partition value as written in manifests (dates as yyyy-MM-dd)."""
     return field_text(F.col(column), df.schema[column].dataType)
@@ -45,18 +49,21 @@ def table_digest(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def table_row_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows whose multiplicity differs between two versions, with side and copies.
 
-    One grouped aggregate over the union of both versions; equal rows (nulls equal) fall in
-    one group, so repeated rows are counted exactly.
+    Rows are dealt to buckets by their hash, and a bucket with the same digest in both versions
+    holds no difference.  Only the rows of other buckets are shuffled, to one grouped aggregate:
+    equal rows (nulls equal) fall in one group, so repeated rows are counted exactly.
     """
     cols = after.columns
-    both = after.select(*cols, F.lit(1).alias("_n1"), F.lit(0).alias("_n0")).unionByName(
-        before.select(*cols, F.lit(0).alias("_n1"), F.lit(1).alias("_n0"))
-    )
-    counts = both.groupBy(*cols).agg(F.sum("_n1").alias("n1"), F.sum("_n0").alias("n0"))
-    return counts.where(F.col("n1") != F.col("n0")).select(
+    both = after.select(*cols, F.lit(1).alias("_copies")).unionByName(before.select(*cols, F.lit(-1).alias("_copies")))
+    hashed = with_row_hash(both, cols).withColumn("_bucket", F.col("_lane1").cast("long") % DIFF_BUCKETS)
+    balance = [F.sum(F.when(F.col("_copies") > 0, F.col(lane)).otherwise(-F.col(lane))).alias(lane) for lane in ("_lane1", "_lane2")]
+    changed = hashed.groupBy("_bucket").agg(F.sum("_copies").alias("_copies"), *balance).where(
+        "_copies <> 0 OR _lane1 <> 0 OR _lane2 <> 0").select("_bucket")
+    counts = hashed.join(F.broadcast(changed), "_bucket", "left_semi").groupBy(*cols).agg(F.sum("_copies").alias("_copies"))
+    return counts.where("_copies <> 0").select(
         *cols,
-        F.when(F.col("n1") > F.col("n0"), "added").otherwise("removed").alias("side"),
-        F.abs(F.col("n1") - F.col("n0")).cast("long").alias("copies"),
+        F.when(F.col("_copies") > 0, "added").otherwise("removed").alias("side"),
+        F.abs("_copies").cast("long").alias("copies"),
     )
 
 

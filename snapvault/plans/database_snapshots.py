@@ -248,8 +248,9 @@ def restore_database(spark: SparkSession, repo: str, name: str, database: str, p
             if damaged:
                 outcomes[table["table"]] = "damaged"
                 continue
-            # Rows of a partition stay together, so that readers can skip files by their statistics.
-            rows.hint("rebalance", PART).select(*[_quoted(c) for c in schema.names]).write.insertInto(target)
+            # Tasks copy stored files one after another.  Rows of a partition so stay together without
+            # a shuffle, and readers can skip row groups by their statistics.
+            rows.select(*[_quoted(c) for c in schema.names]).write.insertInto(target)
         outcomes[table["table"]] = "restored"
     return outcomes
 

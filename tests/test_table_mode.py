@@ -165,3 +165,13 @@ def test_sizes_are_rounded_once(spark):
     sizes = {1_342_177_281: "1.3 GiB", 1_342_177_280: "1.2 GiB", 1023: "1023 B", 1024: "1.0 KiB", 1_048_575: "1024.0 KiB", 2**63 - 1: "8388608.0 TiB"}
     rows = spark.createDataFrame([(s,) for s in sizes], "s long").select("s", bytes_text(F.col("s")).alias("t")).collect()
     assert {r.s: r.t for r in rows} == sizes
+
+
+def test_row_diff_shuffles_only_rows_of_buckets_that_differ(spark, capsys):
+    before = spark.createDataFrame([(i, float(i)) for i in range(500)] + [(7, 7.0), (-1, 0.0), (None, None)], "id int, x double")
+    after = spark.createDataFrame([(i, float(i)) for i in range(1, 500)] + [(7, 7.0), (7, 7.0), (-1, -0.0), (None, None)], "id int, x double")
+    diff = tables.table_row_diff(before, after)
+    assert {tuple(r) for r in diff.collect()} == {(0, 0.0, "removed", 1), (7, 7.0, "added", 1)}
+    capsys.readouterr()
+    diff.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
