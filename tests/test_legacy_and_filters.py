@@ -104,3 +104,25 @@ def test_audits_write_quarantine_tables(spark, odd, tmp_path):
     conflicts = found.where("kind = 'conflict'").count()
     assert spark.read.parquet(keys).count() == conflicts
     assert {r.kind for r in spark.read.parquet(keys).collect()} <= {"conflict"}
+
+
+def test_documents_are_built_with_one_exchange_of_the_entries(spark, capsys):
+    snapshots = spark.createDataFrame([("c", "a", "full", None, None, None), ("c", "b", "full", None, None, None)],
+                                      "cluster string, snapshot string, type string, started_at timestamp, stopped_at timestamp, filter map<string,array<string>>")
+    tables = spark.createDataFrame([("c", "a", "d", "empty", "d", "empty", "ok", ["p"])],
+                                   "cluster string, snapshot string, db string, table string, db_dir string, table_dir string, status string, partitions array<string>")
+    entries = spark.createDataFrame([("c", "a", "d", "t", "x/1", 2, 1, "aa", None, "default"), ("c", "a", "d", "t", "x/2", 3, 1, "bb", "z", "disk"),
+                                     ("c", "b", "d", "t", "x/1", 2, 1, "aa", None, "default"), ("c", "b", "d", "t", "x/1", 9, 1, "cc", None, "default")],
+                                    "cluster string, snapshot string, db string, table string, name string, size long, bsize long, sha1 string, reference string, storage string")
+    documents = legacy.export_documents(snapshots, tables, entries)
+    found = {r.snapshot: r.document for r in documents.collect()}
+    assert found["b"] is None  # one name with two values
+    database = json.loads(found["a"])["dbs"]["d"]
+    assert (database["size"], database["repo_size"]) == (5, 2)
+    assert {t: (sorted(x["files"]), x["dirs"], x["partitions"]) for t, x in database["tables"].items()} == {
+        "t": (["x/1", "x/2"], ["x"], []), "empty": ([], [], ["p"])}
+    capsys.readouterr()
+    documents.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("Exchange hashpartitioning") <= 3  # and those of the snapshots and the tables
