@@ -65,3 +65,15 @@ def test_compacted_entries(spark, tmp_path, odd):
 def test_chains_without_edges(spark):
     none = spark.createDataFrame([], "cluster string, snapshot string, reference string")
     assert graph.longest_chains(none.select("cluster", "snapshot"), none).count() == 0
+
+
+def test_repeats_are_removed_after_rows_are_dealt_out(spark, capsys):
+    from snapvault.operators.manifests import without_repeats
+
+    row = ("c", "s", "d", "t", "n", 1)
+    rows = without_repeats(spark.createDataFrame([row, row, (*row[:5], None)], "cluster string, snapshot string, db string, table string, name string, size long"))
+    capsys.readouterr()
+    rows.explain()
+    above, below = capsys.readouterr().out.split("Exchange")
+    assert "HashAggregate" in above and "HashAggregate" not in below
+    assert sorted(r.size or 0 for r in rows.select("size").collect()) == [0, 1]
