@@ -18,6 +18,7 @@ from snapvault import api, jobs
 from snapvault.plans import copies, legacy_restore, table_files
 from snapvault.plans import restore as file_restore
 from snapvault.plans.table_snapshots import SnapshotError
+from snapvault.sources import legacy
 from snapvault.sources import repository as repo_io
 from snapvault.sources.tables import Inputs
 
@@ -133,6 +134,25 @@ def test_legacy_restore(spark, tmp_path):
         assert found == {f"/data/store/abc/abc-1/detached/{n}": c for n, c in files.items()} | {"/data/metadata/d%20b/t.sql": text.encode()}
 
 
+def test_legacy_manifests_are_found_without_listing_archives(spark, tmp_path):
+    # Spark's file sources list more than 32 folders in a job that sends every file's name to the driver.
+    repo, clusters = tmp_path / "repo", [f"c{n}" for n in range(40)]
+    for cluster in clusters:
+        (repo / cluster / FULL / "d" / "t").mkdir(parents=True)
+        (repo / cluster / FULL / "backup.json").write_bytes(b"{}")
+        (repo / cluster / FULL / "d" / "t" / "backup.json.gz").write_bytes(gzip.compress(b"a file of the table"))
+    spark.sparkContext.setJobGroup("find manifests", "")
+    try:
+        found = legacy.manifest_files(spark, str(repo))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("find manifests")
+    assert sorted((r.cluster, r.snapshot, r.path, bytes(r.content)) for r in found.collect()) == sorted(
+        (cluster, FULL, f"{FULL}/backup.json", b"{}") for cluster in clusters)
+    with pytest.raises(FileNotFoundError):
+        legacy.manifest_files(spark, str(tmp_path / "absent"))
+
+
 def test_unreadable_imports_are_never_used(spark, tmp_path):
     # Manifests made up for the test: the newer one is cut short.
     good = gzip.compress(json.dumps({"dbs": {"d": {"tables": {"t": {"files": {"f": {"size": 1, "sha1": "aa"}}}}}}}).encode())
