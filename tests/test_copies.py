@@ -134,6 +134,22 @@ def test_legacy_restore(spark, tmp_path):
         assert found == {f"/data/store/abc/abc-1/detached/{n}": c for n, c in files.items()} | {"/data/metadata/d%20b/t.sql": text.encode()}
 
 
+def test_legacy_tables_without_a_definition_are_restored(spark, tmp_path):
+    repo, content = tmp_path / "repo", b"one"
+    tables = {t: {"table_dir": f"{t}%20dir", "files": {"p/a": {"size": 3, "sha1": hashlib.sha1(content).hexdigest()}}} for t in ("none", "lost", "cut")}
+    tables["lost"]["metadata"] = {"sha1": hashlib.sha1(b"definition").hexdigest()}
+    for t in tables:
+        (repo / C / FULL / "d" / f"{t}%20dir" / "p").mkdir(parents=True)
+        (repo / C / FULL / "d" / f"{t}%20dir" / "p/a.gz").write_bytes(gzip.compress(content))
+    (repo / C / FULL / "d" / "cut%20dir.sql.gz").write_bytes(gzip.compress(b"definition")[:12])
+    (repo / C / FULL / "backup.json").write_text(json.dumps({"dbs": {"d": {"tables": tables}}}))
+    volumes = spark.createDataFrame([("default", "/data/", "local")], "storage string, root string, kind string")
+    live = str(tmp_path / "live")
+    rows = legacy_restore.restore_legacy(spark, str(repo), volumes, str(tmp_path / "staging"), live).rows.collect()
+    assert {r.table: r.outcome for r in rows} == {"none": "restored", "lost": "failed", "cut": "failed"}
+    assert contents(live) == {f"{live}/data/data/d/none%20dir/detached/p/a": content}
+
+
 def test_legacy_manifests_are_found_without_listing_archives(spark, tmp_path):
     # Spark's file sources list more than 32 folders in a job that sends every file's name to the driver.
     repo, clusters = tmp_path / "repo", [f"c{n}" for n in range(40)]
